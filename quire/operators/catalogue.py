@@ -173,3 +173,7 @@ UNION ALL SELECT 'author', count(author), count(*) - count(author) FROM catalogu
 UNION ALL SELECT 'language', count(language), count(*) - count(language) FROM catalogue
 UNION ALL SELECT 'encoding', count(encoding), count(*) - count(encoding) FROM catalogue
 UNION ALL SELECT 'release_year', count(release_year), count(*) - count(release_year) FROM catalogue"""
+
+CATALOGUE_WITH_VERSION_SQL = f"""WITH {CATALOGUE_CTE}
+SELECT c.file_name, title, author, language, encoding, release_year, k.file_id, k.modified_at
+FROM catalogue c JOIN corpus k USING (file_name)"""
