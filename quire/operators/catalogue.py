@@ -28,6 +28,25 @@ def book_metadata(corpus: DataFrame) -> DataFrame:
     )
 
 
+def header_columns() -> dict:
+    """Catalogue field expressions over a ``text`` column, by output name."""
+    fields = {name: header_field("text", label) for name, label in HEADER_LABELS.items()}
+    fields["release_year"] = release_year("text")
+    return fields
+
+
+def book_metadata_of_deliveries(book_files: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Catalogue of the landing log with fields extracted per delivery before the winner is picked.
+
+    Equal to ``book_metadata(corpus_scan(book_files))``; ``extra`` adds more per-delivery
+    columns (such as a text prefix or the version keys) beside the catalogue fields.
+    """
+    from quire.sources.landing import newest_versions
+
+    columns = {**header_columns(), **(extra or {})}
+    return newest_versions(book_files, columns).select(*CATALOGUE_COLUMNS, *(extra or {}))
+
+
 def valid_year(catalogue: DataFrame, lo: int = YEAR_LO, hi: int = YEAR_HI) -> DataFrame:
     """Books whose release year is known and lies in ``lo..hi`` inclusive."""
     return catalogue.where(year_in_range("release_year", lo, hi))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.functions.text import release_year
 from quire.operators import catalogue as cat
@@ -16,7 +17,8 @@ def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def book_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.book_metadata(corpus(spark, tables_dir))
+    """Catalogue fields of every corpus book; only the fields, not the texts, are shuffled."""
+    return cat.book_metadata_of_deliveries(read_table(spark, tables_dir, BOOK_FILES))
 
 
 def books_per_year(spark: SparkSession, tables_dir: str, lo: int = cat.YEAR_LO, hi: int = cat.YEAR_HI) -> DataFrame:
@@ -36,7 +38,10 @@ def metadata_audit(spark: SparkSession, tables_dir: str, lo: int = cat.YEAR_LO,
 
 
 def missing_year_sample(spark: SparkSession, tables_dir: str, n: int = 5, chars: int = 300) -> DataFrame:
-    books = corpus(spark, tables_dir).select("file_name", "text", release_year("text").alias("release_year"))
+    books = landing.newest_versions(
+        read_table(spark, tables_dir, BOOK_FILES),
+        {"text": F.substring("text", 1, chars), "release_year": release_year("text")},
+    )
     return cat.missing_year_sample(books, n, chars)
 
 

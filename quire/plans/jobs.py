@@ -27,9 +27,9 @@ def catalogue_report(
     spark: SparkSession, tables_dir: str, lo: int = cat.YEAR_LO, hi: int = cat.YEAR_HI, base: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """The catalogue and every report derived from it, as lazily built DataFrames."""
-    corpus = landing.corpus_scan(read_table(spark, tables_dir, BOOK_FILES))
-    catalogue = base if base is not None else cat.book_metadata(corpus)
-    heads = corpus.select("file_name", "text", release_year("text").alias("release_year"))
+    files = read_table(spark, tables_dir, BOOK_FILES)
+    catalogue = base if base is not None else cat.book_metadata_of_deliveries(files)
+    heads = landing.newest_versions(files, {"text": F.substring("text", 1, 300), "release_year": release_year("text")})
     return {
         "catalogue": catalogue,
         "books_per_year": cat.books_per_year(catalogue, lo, hi),
@@ -62,8 +62,8 @@ def influence_report(
 ) -> dict[str, DataFrame]:
     """Author books, edges, degrees, both top-k lists and the totals, as lazy DataFrames."""
     inf.check_window(years)
-    corpus = landing.corpus_scan(read_table(spark, tables_dir, BOOK_FILES))
-    books = inf.author_books(cat.book_metadata(corpus), lo, hi)
+    catalogue = cat.book_metadata_of_deliveries(read_table(spark, tables_dir, BOOK_FILES))
+    books = inf.author_books(catalogue, lo, hi)
     edges = inf.influence_edges(books, years)
     degrees = inf.author_degrees(edges)
     return {

@@ -56,6 +56,19 @@ def newest_per_key(rows: DataFrame, key: list[str], payload: list[str], order=VE
     return rows.groupBy(*key).agg(winner).select(*key, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
+def newest_versions(book_files: DataFrame, columns: dict) -> DataFrame:
+    """Newest valid delivery per file name, carrying only ``columns`` computed per delivery.
+
+    ``columns`` maps output names to expressions over a delivery's columns.  They are
+    evaluated before the shuffle, so when they are narrow (header fields, a text prefix)
+    the exchange moves those values instead of whole texts.  The result equals computing
+    the same expressions on ``corpus_scan`` rows, because the winner does not depend on them.
+    """
+    valid = valid_deliveries(book_files)
+    narrow = valid.select("file_name", *[expr.alias(name) for name, expr in columns.items()], *VERSION_ORDER)
+    return newest_per_key(narrow, ["file_name"], list(columns))
+
+
 def corpus_scan(book_files: DataFrame) -> DataFrame:
     """The book corpus: the current version of every valid book file, one row per file name.
 
