@@ -82,7 +82,7 @@ def landing_quarantine(book_files: DataFrame) -> DataFrame:
     """Every delivery that does not become the current version of its book, with the reason.
 
     Only narrow columns take part in the shuffle: the text is read to test it for null
-    and empty, then dropped before the winners are joined back by file name.
+    and empty, then dropped before the winners are picked.
     """
     named = with_file_name(book_files).select(
         "file_id", "file_name", "modified_at", "received_at",
@@ -90,11 +90,11 @@ def landing_quarantine(book_files: DataFrame) -> DataFrame:
     )
     invalid = named.where(F.col("reason").isNotNull()).select("file_id", "file_name", "reason")
     valid = named.where(F.col("reason").isNull()).drop("reason")
-    winners = newest_per_key(valid, ["file_name"], ["file_id"]).withColumnRenamed("file_id", "winner_id")
-    superseded = (
-        valid.join(winners, "file_name")
-        .where(F.col("file_id") != F.col("winner_id"))
-        .select("file_id", "file_name", F.lit("superseded").alias("reason"))
+    winners = newest_per_key(valid, ["file_name"], ["file_id"]).select("file_id")
+    # file_id is unique, so this anti-join spreads evenly even when one name is delivered
+    # a great many times; a join on file_name would put all of that name's rows in one task.
+    superseded = valid.join(winners, "file_id", "left_anti").select(
+        "file_id", "file_name", F.lit("superseded").alias("reason")
     )
     return invalid.unionByName(superseded)
 
