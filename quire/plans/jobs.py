@@ -130,18 +130,10 @@ UPSERT_COLUMNS = ("title", "author", "language", "encoding", "release_year", "fi
 def delivery_metadata(deliveries: DataFrame) -> DataFrame:
     """Header fields of every valid delivery, with the version keys needed to merge them."""
     valid = landing.valid_deliveries(deliveries)
-    fields = [n for n in cat.CATALOGUE_COLUMNS if n != "file_name"]
-    keyed = valid.select(
-        "file_name", "file_id", "modified_at", "received_at",
-        *[c.alias(n) for n, c in zip(fields, _field_columns())],
+    fields = [expr.alias(name) for name, expr in cat.header_columns().items()]
+    return valid.select("file_name", "file_id", "modified_at", "received_at", *fields).select(
+        "file_name", *UPSERT_COLUMNS
     )
-    return keyed.select("file_name", *UPSERT_COLUMNS)
-
-
-def _field_columns():
-    from quire.functions.text import HEADER_LABELS, header_field
-
-    return [header_field("text", label) for label in HEADER_LABELS.values()] + [release_year("text")]
 
 
 def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:

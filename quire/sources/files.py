@@ -20,7 +20,9 @@ def read_whole_files(spark: SparkSession, folder: str, glob: str = "*.txt") -> D
     """One row per text file: ``file_name`` (base name, not percent-encoded) and ``text``.
 
     Invalid UTF-8 is replaced by U+FFFD; the byte-order mark and every line end are kept.
-    Each file is one task, so a folder of many books reads in parallel.
+    Zero-byte files give no row (Spark's text reader skips them), which matches the corpus
+    rule that empty texts are not books.  Each file is one task, so a folder of many books
+    reads in parallel.
     """
     raw = spark.read.text(folder, wholetext=True, pathGlobFilter=glob)
     # Spark reports file names percent-encoded; '+' is literal in a path, so protect it.
