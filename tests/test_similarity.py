@@ -97,3 +97,9 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
         target = math.ceil(row["quantile"] * n)
         ranks = [i + 1 for i, v in enumerate(lengths) if v == row["tokens"]]
         assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+@pytest.mark.parametrize("query", [ps.nearest_neighbours_all, ps.top_terms_per_book, ps.top_words_per_language])
+def test_top_k_is_limited_before_the_shuffle(spark, sf001, query):
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
