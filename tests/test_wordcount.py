@@ -39,11 +39,11 @@ def test_stock_example(spark):
     assert counts == {"Hadoop": 1, "Hello": 2, "World": 2}
 
 
-def test_song_walkthrough(spark):
-    song = ["Were up all night to get lucky", "Were up all night to get lucky",
-            "Were up all night for good fun", "Were up all night to get lucky up"]
-    counts = dict(rows_of(ow.word_count(lines_df(spark, song))))
-    assert counts["up"] == 5 and counts["Were"] == 4 and counts["lucky"] == 3 and counts["to"] == 3
+def test_repeated_lines_walkthrough(spark):
+    # Made-up lines for the test: four lines, repeated words, mixed case and punctuation.
+    lines = ["Boats go up the river", "boats go up, the river!", "Up we go", "Boats up UP up"]
+    counts = dict(rows_of(ow.word_count(lines_df(spark, lines))))
+    assert counts == {"Boats": 2, "boats": 1, "go": 3, "up": 4, "Up": 1, "UP": 1, "the": 2, "river": 2, "we": 1}
 
 
 def test_counts_sum_to_words_and_ignore_partitioning(spark, sf001):
