@@ -84,16 +84,19 @@ def line_stats_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact word total and a HyperLogLog++ estimate of the distinct words, in one pass.
+def approx_distinct_words(lines: DataFrame, lg_config_k: int = 18) -> DataFrame:
+    """Exact word total and an HLL sketch estimate of the distinct words, in one pass.
 
-    The sketch merges registers by maximum, so the estimate does not depend on row order
-    or partitioning, and no exchange carries more than one sketch per task.
+    Spark's DataSketches HLL aggregate keeps one compact sketch per task (2^18 buckets by
+    default, relative standard error about 0.2%) and merges sketches by union, so the
+    estimate does not depend on row order or partitioning and no exchange carries more
+    than one sketch per task.
     """
     words = job_words(lines)
+    sketch = F.hll_sketch_agg("word", lg_config_k)
     return words.agg(
         F.count(F.lit(1)).alias("total_words"),
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words_estimate"),
+        F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words_estimate"),
     )
 
 
