@@ -6,7 +6,9 @@ folder, and ``read_*`` turns the query's epoch folders into the current result t
 Stopping a query and starting it again with the same checkpoint and output folders
 continues exactly where it stopped.
 
-The ``*_of_tables`` functions run a job to the end over a tables folder, with fresh
+The functions named after each result (``streaming_word_count``, ``streaming_catalogue``,
+``streaming_books_per_year``, ``streaming_influence_edges``, ``arrivals_per_hour``) run a
+job to the end over a tables folder, reading the table file as a stream, with fresh
 checkpoint and output folders under the session's checkpoint folder.
 """
 
