@@ -39,7 +39,7 @@ def inverse_document_frequency(tf: DataFrame, n_books: DataFrame) -> DataFrame:
 
     Postings are already one row per (book, word), so the document frequency is a plain
     count that Spark pre-aggregates map-side; ``N`` is a one-row relation attached by
-    broadcast, never collected to the driver.
+    broadcast, never collected to Spark's driver.
     """
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
     return df.crossJoin(F.broadcast(n_books)).select(
