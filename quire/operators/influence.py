@@ -108,9 +108,10 @@ def most_influential_authors(degrees: DataFrame, k: int = 5) -> DataFrame:
 
 def influence_summary(books: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: author-book rows and distinct edges."""
-    a = books.agg(F.count(F.lit(1)).alias("author_book_rows"))
-    e = edges.agg(F.count(F.lit(1)).alias("edge_count"))
-    return a.crossJoin(e)
+    edge_count = edges.agg(F.count(F.lit(1))).scalar()
+    return books.agg(F.count(F.lit(1)).alias("author_book_rows")).select(
+        "author_book_rows", edge_count.alias("edge_count")
+    )
 
 
 def reciprocal_influence_pairs(edges: DataFrame) -> DataFrame:
@@ -181,8 +182,11 @@ def influence_window_sweep(
     by_gap = pairs_by_gap.join(first_gap, "gap", "full_outer").select(
         "gap", F.coalesce("pairs", F.lit(0)).alias("pairs"), F.coalesce("edges", F.lit(0)).alias("edges")
     )
-    # Eleven windows against at most eleven gaps: a fixed-size, broadcast-sized join.
-    cumulative = windows.crossJoin(F.broadcast(by_gap)).where(F.col("gap") <= F.col("window_years"))
+    # A gap counts toward every window at least as wide: spread each gap over those windows.
+    cumulative = by_gap.select(
+        F.explode(F.sequence(F.greatest(F.col("gap"), F.lit(lo)), F.lit(hi)).cast("array<int>")).alias("window_years"),
+        "pairs", "edges",
+    )
     totals = cumulative.groupBy("window_years").agg(
         F.sum("pairs").cast("bigint").alias("book_pairs"), F.sum("edges").cast("bigint").alias("edge_count")
     )

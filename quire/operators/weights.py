@@ -38,13 +38,12 @@ def inverse_document_frequency(tf: DataFrame, n_books: DataFrame) -> DataFrame:
     """Document frequency and ``ln(N / doc_freq)`` of every word.
 
     Postings are already one row per (book, word), so the document frequency is a plain
-    count that Spark pre-aggregates map-side; ``N`` is a one-row relation attached by
-    broadcast, never collected to Spark's driver.
+    count that Spark pre-aggregates map-side; ``N`` is a scalar subquery over the one-row
+    relation, evaluated once and read as a value (no join).
     """
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("doc_freq"))
-    return df.crossJoin(F.broadcast(n_books)).select(
-        "word", "doc_freq", F.ln(F.col("n_books") / F.col("doc_freq")).alias("idf")
-    )
+    n = n_books.select("n_books").scalar()
+    return df.select("word", "doc_freq", F.ln(n / F.col("doc_freq")).alias("idf"))
 
 
 def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:

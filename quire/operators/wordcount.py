@@ -104,18 +104,14 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all words, with their counts and shares.
 
     Counts come from the map-side-combined word count, so estimates are exact; the total
-    is a one-row aggregate attached with a broadcast of that single row.
+    is a scalar subquery, computed once and read as a value (no join).
     """
     counts = word_count(lines)
-    total = counts.agg(F.sum("count").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("count") >= F.col("_total") * F.lit(share))
-        .select(
-            "word",
-            F.col("count").cast("double").alias("count_estimate"),
-            (F.col("count") / F.col("_total")).alias("share_estimate"),
-        )
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("count") >= total * F.lit(share)).select(
+        "word",
+        F.col("count").cast("double").alias("count_estimate"),
+        (F.col("count") / total).alias("share_estimate"),
     )
 
 

@@ -80,9 +80,7 @@ def test_single_target_equals_all_pairs_ranked(spark, sf001):
 def test_target_path_has_no_quadratic_join(spark, sf001):
     df = ps.similar_books(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan
-    # The only nested loop attaches the one-row corpus size N.
-    assert plan.count("BroadcastNestedLoopJoin") == plan.count("BroadcastNestedLoopJoin BuildRight, Cross")
+    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_literal_mode_has_the_same_shape(spark, sf001):
