@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import jaccard, packing, quality, repeats
+from quire.llm import jaccard, packing, quality, repeats, topk
 from quire.sources.tables import table_path
 
 
@@ -41,3 +41,9 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     kept = repeats.remove_repeats(_table(spark, tables_dir, "documents"), keep="none")
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best other vectors of every fiftieth one, by integer inner product, over all rows."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", topk.quantised(F.col("embedding")).alias("vector"))
+    return topk.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))
