@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.components import smallest_reachable
+from quire.llm.tiles import in_tiles, whole_tiles
 from quire.session import materialize
 
 _BITS = 512
-_TILE = 4096
 _random = np.random.default_rng(11)
 _VALUES = _random.integers(1, 2**64, 256, np.uint64) | np.uint64(1)
 _VALUES[65:91] = _VALUES[97:123]  # A-Z count as a-z
@@ -106,44 +106,6 @@ def link_similar(
     return out
 
 
-def _in_tiles(rows: DataFrame, key: str, doc: str = "doc") -> DataFrame:
-    """Rows with a ``tile`` number; a key with more than one tile's rows gets a tile per pair of blocks.
-
-    Any two documents of a key then meet in a tile, and no tile holds more than two blocks.
-    """
-    large = (
-        rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > _TILE)
-        .select(key, F.ceil(F.col("n") / _TILE).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64(doc), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (
-        rows.join(large, key, "left").withColumn("block", F.coalesce(block, F.lit(0))).withColumn("other", other)
-        .withColumn("tile", F.struct(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-        .drop("blocks", "block", "other").withColumn("tile", F.xxhash64(key, "tile.a", "tile.b"))
-    )
-
-
-def _whole_tiles(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Regroup frames sorted by ``tile`` so that no tile is split; with the row where each tile begins."""
-    held: list[pd.DataFrame] = []
-    for frame in frames:
-        tile = frame.tile.to_numpy()
-        last = int(np.searchsorted(tile, tile[-1]))
-        if last or held and held[-1].tile.iloc[-1] != tile[0]:
-            whole = pd.concat([*held, frame[:last]], ignore_index=True)
-            held = []
-            yield whole, _beginnings(whole.tile.to_numpy())
-        held.append(frame[last:])
-    if held:
-        whole = pd.concat(held, ignore_index=True)
-        yield whole, _beginnings(whole.tile.to_numpy())
-
-
-def _beginnings(tile: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]]))
-
-
 def _bitmaps(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
@@ -180,13 +142,14 @@ def similar_documents(
     groups = sets.where("n > 0 and doc is not null").groupBy("same").agg(F.min("doc").alias("first"))
     unique = sets.join(groups, (sets.same == groups.same) & (sets.doc == groups["first"]), "left_semi").dropDuplicates(["same"])
 
-    meeting = unique.select("doc", F.explode("rare").alias("member"))
+    # Partitioned once: counting the members and filtering by the counts read the same exchange.
+    meeting = unique.select("doc", F.explode("rare").alias("member")).repartition("member")
     shared = meeting.groupBy("member").agg(F.count("*").alias("n")).where("n > 1").select("member")
-    tiles = _in_tiles(meeting.join(shared, "member").join(unique.select("doc", "n", "bits"), "doc"), "member")
+    tiles = in_tiles(materialize(meeting.join(shared, "member")), "member").join(unique.select("doc", "n", "bits"), "doc")
 
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Crowds of documents that the bitmaps do not keep apart, named by their members."""
-        for rows, begins in _whole_tiles(frames):
+        for rows, begins in whole_tiles(frames):
             docs, sizes, bitmaps = rows.doc.to_numpy(), rows.n.to_numpy(), _bitmaps(rows.bits)
             counts = np.diff(np.append(begins, len(rows)))
             # Most tiles hold two documents: all of those at once.
@@ -210,21 +173,23 @@ def similar_documents(
                         member.append(members_)
             yield pd.DataFrame({"crowd": np.concatenate(crowd), "doc": np.concatenate(member)})
 
-    crowds = (
+    crowds = materialize(
         tiles.select("tile", "doc", "n", "bits").repartition("tile").sortWithinPartitions("tile")
-        .mapInPandas(candidates, "crowd long, doc long").distinct().groupBy("doc").agg(F.collect_list("crowd").alias("crowds"))
+        .mapInPandas(candidates, "crowd long, doc long").distinct()
     )
+    # Blocks are dealt out before the texts join, so each set travels once.
+    placed = in_tiles(crowds, "crowd").groupBy("doc").agg(F.collect_list("tile").alias("tiles"))
 
     def members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             codes = [shingle_set(body, words) for body in frame.body]
             yield pd.DataFrame({
-                "doc": frame.doc, "crowd": frame.crowds, "n": [len(c) for c in codes],
+                "doc": frame.doc, "tile": frame.tiles, "n": [len(c) for c in codes],
                 "bits": [parity_bitmap(c) for c in codes], "codes": [c.tobytes() for c in codes],
             })
 
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, begins in _whole_tiles(frames):
+        for rows, begins in whole_tiles(frames):
             docs, sizes, bitmaps = rows.doc.to_numpy(), rows.n.to_numpy(), _bitmaps(rows.bits)
             linked = np.arange(len(rows))
             for begin, end in zip(begins, [*begins[1:], len(rows)]):
@@ -240,14 +205,11 @@ def similar_documents(
             moved = linked != np.arange(len(rows))
             yield pd.DataFrame({"a": docs[moved], "b": docs[linked[moved]]})
 
-    expanded = (
-        texts.join(crowds, "doc").select("doc", "body", "crowds")
-        .mapInPandas(members, "doc long, crowd array<long>, n long, bits binary, codes binary")
-        .withColumn("crowd", F.explode("crowd"))
-    )
     links = (
-        _in_tiles(expanded, "crowd").select("tile", "doc", "n", "bits", "codes").repartition("tile")
-        .sortWithinPartitions("tile").mapInPandas(verify, "a long, b long")
+        texts.join(placed, "doc").select("doc", "body", "tiles")
+        .mapInPandas(members, "doc long, tile array<long>, n long, bits binary, codes binary")
+        .withColumn("tile", F.explode("tile")).repartition("tile").sortWithinPartitions("tile")
+        .mapInPandas(verify, "a long, b long")
     )
     reached = smallest_reachable(links)
     component = groups.join(reached, groups["first"] == reached.node, "left").select(
