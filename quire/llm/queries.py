@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import jaccard, packing, quality, repeats, topk
+from quire.llm import jaccard, lines, packing, quality, repeats, topk
 from quire.sources.tables import table_path
 
 
@@ -23,6 +23,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score_documents(documents, ranker)
 
 
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of any document."""
+    kept = lines.remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.length("text").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))
+
+
 def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets have a Jaccard similarity of 0.9 or more."""
     return jaccard.similar_documents(_table(spark, tables_dir, "documents"), words=3, percent=90)

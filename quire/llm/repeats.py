@@ -215,27 +215,34 @@ def _without(raw: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([kept(*pair) for pair in zip(raw, spans)], dtype=object)
 
 
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Texts of cut UTF-8 bytes, without characters that a cut went through."""
+    return kept.map(lambda data: data and data.decode("utf-8", "ignore"))
+
+
 def remove_repeats(
     documents: DataFrame, key: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES, keep: str = "first",
 ) -> DataFrame:
     """Remove every byte covered by a ``min_bytes`` string that occurs elsewhere in the input.
 
     With ``keep="first"`` the earliest occurrence (by key, then position) stays; with ``keep="none"``
-    all occurrences go.  Texts are compared as UTF-8 bytes and matches never cross documents.  One row
-    per input row: the key, ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    all occurrences go.  Texts are compared as UTF-8 bytes and matches never cross documents.  All rows
+    and columns come back, with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added or replaced.
 
     ``key`` is an integer that numbers the rows; of rows with one key and one text the first stands for
     all.  A null text counts as empty.  Rows with a null key keep their text.
     """
     if keep not in ("first", "none"):
         raise ValueError("keep must be 'first' or 'none'")
-    rows = documents.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("raw"))
+    added = ("kept", "n_bytes", "n_removed", "n_spans")
+    own = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
+    rows = documents.select(own, F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("raw"))
     narrow = rows.where(F.col("doc").isNotNull() & (F.length("raw") >= min_bytes)).select("doc", F.sha2("raw", 256).alias("digest"))
     first = narrow.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
     copied = materialize(first.where("copies > 1"))
     copies = narrow.join(copied, "digest").where(F.lit(keep == "none") | (F.col("doc") != F.col("first"))).select("doc").distinct()
     extra = narrow.join(copied, "digest").where("doc != first").select("doc").distinct()
-    spans = repeated_spans(rows.where("doc is not null").join(extra, "doc", "left_anti"), min_bytes, keep == "first")
+    spans = repeated_spans(rows.select("doc", "raw").where("doc is not null").join(extra, "doc", "left_anti"), min_bytes, keep == "first")
     removed = (
         spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
         .join(copies.withColumn("copy", F.lit(True)), "doc", "full")
@@ -245,7 +252,7 @@ def remove_repeats(
     size = F.length("raw").cast("long")
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
     return joined.select(
-        F.col("doc").alias(key),
+        *(F.col(f"row.`{c}`") for c in documents.columns if c not in added),
         F.when(F.col("copy"), F.lit("").cast("binary")).otherwise(cut).alias("kept"),
         size.alias("n_bytes"),
         F.when(F.col("copy"), size).otherwise(F.coalesce(taken, F.lit(0))).alias("n_removed"),
