@@ -36,7 +36,7 @@ def reply_examples(
     )
     turns = conversations.groupBy(F.col(key).alias("key")).agg(F.sort_array(F.collect_list(row)).alias("turns"))
     # A line break ends the role, so one inside it is escaped as well.
-    opened = lambda t: F.concat(F.lit(TURN_START), F.replace(escape(t["role"]), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
+    opened = lambda t: F.concat(F.lit(TURN_START), F.replace(escape(t["role"]), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     closed = F.lit(TURN_END + "\n")
     marked = turns.select(
         "key", F.transform("turns", lambda t: F.struct(

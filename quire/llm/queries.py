@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import jaccard, lines, packing, quality, repeats, topk
+from quire.llm import jaccard, lines, packing, quality, repeats, segmentations, topk
 from quire.sources.tables import table_path
 
 
@@ -53,3 +53,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best other vectors of every fiftieth one, by integer inner product, over all rows."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", topk.quantised(F.col("embedding")).alias("vector"))
     return topk.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four distinct sampled segmentations of every conversation turn, for training that varies its tokens."""
+    turns = _table(spark, tables_dir, "conversations").withColumn("conv_turn", F.concat_ws(":", "conv_id", "turn"))
+    samples = segmentations.sampled_segmentations(turns, "conv_turn")
+    return samples.select(
+        "conv_turn", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob",
+        "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
