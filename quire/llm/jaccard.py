@@ -148,37 +148,29 @@ def similar_documents(
     tiles = in_tiles(materialize(meeting.join(shared, "member")), "member").join(unique.select("doc", "n", "bits"), "doc")
 
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Crowds of documents that the bitmaps do not keep apart, named by their members."""
+        """Links between documents that the bitmaps do not keep apart."""
         for rows, begins in whole_tiles(frames):
             docs, sizes, bitmaps = rows.doc.to_numpy(), rows.n.to_numpy(), _bitmaps(rows.bits)
             counts = np.diff(np.append(begins, len(rows)))
             # Most tiles hold two documents: all of those at once.
             one = begins[counts == 2]
-            two = one + 1
-            both = sizes[one] + sizes[two]
-            different = np.bitwise_count(bitmaps[one] ^ bitmaps[two]).sum(axis=1, dtype=np.int64)
+            both = sizes[one] + sizes[one + 1]
+            different = np.bitwise_count(bitmaps[one] ^ bitmaps[one + 1]).sum(axis=1, dtype=np.int64)
             near = (both - different) // 2 * (100 + percent) >= percent * both
-            low, high = np.minimum(docs[one], docs[two])[near], np.maximum(docs[one], docs[two])[near]
-            name = _mix(_mix(low.astype(np.uint64)) + high.astype(np.uint64)).view(np.int64)
-            crowd, member = [name, name], [low, high]
+            linked = np.arange(len(rows))
+            linked[one[near] + 1] = one[near]
             for begin, count in zip(begins[counts > 2], counts[counts > 2]):
                 tile = slice(begin, begin + count)
-                labels = link_similar(sizes[tile], bitmaps[tile], percent)
-                order = np.argsort(labels, kind="stable")
-                for group in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1):
-                    if len(group) > 1:
-                        members_ = np.sort(docs[tile][group])
-                        name = hashlib.blake2b(members_.tobytes(), digest_size=8).digest()
-                        crowd.append(np.full(len(group), np.frombuffer(name, np.int64)[0]))
-                        member.append(members_)
-            yield pd.DataFrame({"crowd": np.concatenate(crowd), "doc": np.concatenate(member)})
-
-    crowds = materialize(
+                linked[tile] = begin + link_similar(sizes[tile], bitmaps[tile], percent)
+            moved = linked != np.arange(len(rows))
+            yield pd.DataFrame({"a": docs[moved], "b": docs[linked[moved]]}).drop_duplicates()
+
+    # Each document lands in one crowd of possible duplicates, so its set travels once.
+    crowds = smallest_reachable(
         tiles.select("tile", "doc", "n", "bits").repartition("tile").sortWithinPartitions("tile")
-        .mapInPandas(candidates, "crowd long, doc long").distinct()
+        .mapInPandas(candidates, "a long, b long")
     )
-    # Blocks are dealt out before the texts join, so each set travels once.
-    placed = in_tiles(crowds, "crowd").groupBy("doc").agg(F.collect_list("tile").alias("tiles"))
+    placed = in_tiles(crowds, "component", "node").groupBy(F.col("node").alias("doc")).agg(F.collect_list("tile").alias("tiles"))
 
     def members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
