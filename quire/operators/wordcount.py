@@ -87,16 +87,16 @@ def line_stats_by_file(lines: DataFrame) -> DataFrame:
 def approx_distinct_words(lines: DataFrame, lg_config_k: int = 18) -> DataFrame:
     """Exact word total and an HLL sketch estimate of the distinct words, in one pass.
 
-    Spark's DataSketches HLL aggregate keeps one compact sketch per task (2^18 buckets by
-    default, relative standard error about 0.2%) and merges sketches by union, so the
-    estimate does not depend on row order or partitioning and no exchange carries more
-    than one sketch per task.
+    Words are dealt by hash to sixteen sketches (2^18 buckets by default, relative standard error about
+    0.2%).  The estimate of their union reads the buckets alone, so it depends on the set of words and not
+    on row order or partitioning.
     """
-    words = job_words(lines)
-    sketch = F.hll_sketch_agg("word", lg_config_k)
-    return words.agg(
-        F.count(F.lit(1)).alias("total_words"),
-        F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words_estimate"),
+    dealt = job_words(lines).groupBy(F.pmod(F.xxhash64("word"), F.lit(16)).alias("part")).agg(
+        F.count(F.lit(1)).alias("words"), F.hll_sketch_agg("word", lg_config_k).alias("sketch")
+    )
+    return dealt.agg(
+        F.coalesce(F.sum("words"), F.lit(0)).alias("total_words"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("distinct_words_estimate"),
     )
 
 

@@ -136,20 +136,20 @@ def delivery_metadata(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
+def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
+    """The ``version=<n>`` folders of a table, and whether each was written to its end."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(table_path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
+    return {
+        int(folder.getName().removeprefix("version=")): files.exists(hadoop.Path(folder, "_SUCCESS"))
+        for folder in folders if folder.getName().startswith("version=")
+    }
 
 
 def _latest_version(spark: SparkSession, table_path: str) -> int:
-    versions = _versions(spark, table_path)
-    if versions is None:
-        return 0
-    return int(versions.agg(F.max("version")).first()[0] or 0)
+    return max((version for version, complete in _versions(spark, table_path).items() if complete), default=0)
 
 
 def stored_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -176,7 +176,8 @@ def catalogue_upsert_batch(spark: SparkSession, table_path: str, deliveries: Dat
     new version number.
     """
     batch = delivery_metadata(deliveries)
-    version = _latest_version(spark, table_path)
+    # A write that was stopped leaves a folder behind; its number is passed over.
+    version = max(_versions(spark, table_path), default=0)
     stored = stored_catalogue(spark, table_path)
     rows = batch if stored is None else batch.unionByName(stored)
     merged = landing.newest_per_key(rows, ["file_name"], list(UPSERT_COLUMNS))

@@ -13,17 +13,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One table of the archive, as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread``, a table stored as fewer input splits than the cluster has task slots
-    (a small file with one row group) is repartitioned round-robin to the default
-    parallelism, so the regex parsing right after the scan uses every core.  A large
-    table already has at least that many splits and is left as it is read.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table of the archive, ``<tables_dir>/<name>.parquet``: a file or a folder of files."""
+    return spark.read.parquet(table_path(tables_dir, name))

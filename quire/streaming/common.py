@@ -21,12 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A Parquet table folder (or one ``<name>.parquet`` file in it) read as a stream of new files."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    """The table ``<tables_dir>/<name>.parquet``, a file or a folder of files, read as a stream of new files."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return read_folder_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

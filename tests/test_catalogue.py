@@ -105,3 +105,29 @@ def test_landing_ingest_job_is_rerunnable(spark, sf001, tmp_path):
     second = rows_of(jobs.landing_ingest_job(spark, sf001, out))
     assert sorted(map(repr, first)) == sorted(map(repr, second))
     assert_same_rows(spark.read.parquet(f"{out}/published"), sl.CORPUS_SQL, sf001)
+
+
+def test_upsert_passes_over_stopped_writes_and_empty_batches(spark, sf0001, tmp_path):
+    from quire.plans import jobs
+
+    files = spark.read.parquet(f"{sf0001}/book_files.parquet")
+    table = str(tmp_path / "catalogue")
+    jobs.catalogue_upsert_batch(spark, table, files.where("text is null"))
+    (tmp_path / "catalogue" / "version=2").mkdir()  # as a stopped write leaves it
+    jobs.catalogue_upsert_batch(spark, table, files.where("file_id % 2 = 0"))
+    jobs.catalogue_upsert_batch(spark, table, files)
+    kept = {row.file_name for row in jobs.current_catalogue(spark, table).collect()}
+    assert kept == {row.file_name for row in jobs.catalogue_upsert(spark, sf0001).collect()}
+
+
+def test_distinct_word_estimate_ignores_row_order(spark):
+    from pyspark.sql import functions as F
+
+    from quire.operators.wordcount import approx_distinct_words
+
+    words = spark.range(60_000).selectExpr("translate(cast(id as string), '0123456789', 'abcdefghij') as line")
+    estimates = {
+        approx_distinct_words(words.orderBy(F.expr(order))).first().distinct_words_estimate for order in ("line", "hash(line)")
+    }
+    assert len(estimates) == 1
+    assert abs(estimates.pop() - 60_000) < 600

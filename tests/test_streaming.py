@@ -125,3 +125,13 @@ def test_arrivals_per_hour_counts_late_rows(spark, tmp_path):
     assert got.agg(F.sum("deliveries")).first()[0] == df.count()
     # Rows 4, 6 and 10 arrive more than a day after modification; rows 2, 3 and 5 exactly a day.
     assert got.agg(F.sum("late_deliveries")).first()[0] == 3
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    table = spark.read.parquet(f"{sf0001}/text_lines.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "text_lines.parquet"))
+    from quire.plans.wordcount import word_count
+    from quire.streaming.jobs import streaming_word_count
+
+    expected = sorted(map(tuple, word_count(spark, sf0001).collect()))
+    assert expected and sorted(map(tuple, streaming_word_count(spark, str(tmp_path)).collect())) == expected
