@@ -106,6 +106,31 @@ def link_similar(
     return out
 
 
+def _overlaps(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function of one set and others that returns their exact intersection sizes.
+
+    Sorting all members once numbers them; a set is then intersected by looking its marks up.
+    """
+    sizes = np.array([len(codes) for codes in sets])
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    members, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(members), bool)
+
+    def overlap(i: int, others: np.ndarray) -> np.ndarray:
+        own = numbers[begins[i] : ends[i]]
+        marked[own] = True
+        if 2 * len(others) > len(sets):
+            common = np.add.reduceat(marked[numbers], begins, dtype=np.int64)[others]
+        else:
+            hits = marked[np.concatenate([numbers[begins[j] : ends[j]] for j in others])]
+            common = np.add.reduceat(hits, np.append(0, np.cumsum(sizes[others])[:-1]), dtype=np.int64)
+        marked[own] = False
+        return common
+
+    return overlap
+
+
 def _bitmaps(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
@@ -185,14 +210,7 @@ def similar_documents(
             docs, sizes, bitmaps = rows.doc.to_numpy(), rows.n.to_numpy(), _bitmaps(rows.bits)
             linked = np.arange(len(rows))
             for begin, end in zip(begins, [*begins[1:], len(rows)]):
-                sets_ = [np.frombuffer(codes, np.uint64) for codes in rows.codes[begin:end]]
-
-                def overlap(i: int, others: np.ndarray, sets_: list[np.ndarray] = sets_) -> np.ndarray:
-                    own, joined = sets_[i], np.concatenate([sets_[j] for j in others])
-                    at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
-                    ends = np.cumsum([len(sets_[j]) for j in others])
-                    return np.add.reduceat(own[at] == joined, np.append(0, ends[:-1]), dtype=np.int64)
-
+                overlap = _overlaps([np.frombuffer(codes, np.uint64) for codes in rows.codes[begin:end]])
                 linked[begin:end] = begin + link_similar(sizes[begin:end], bitmaps[begin:end], percent, overlap)
             moved = linked != np.arange(len(rows))
             yield pd.DataFrame({"a": docs[moved], "b": docs[linked[moved]]})
