@@ -1,8 +1,8 @@
 """Documents whose word n-gram sets nearly agree, grouped exactly without comparing all pairs.
 
-Two sets that reach the wanted Jaccard similarity share one of their rarest members, so documents
-meet in tiles, one per such member.  Within a tile only bands of similar set size are compared, first
-by hashed parity bitmaps: their differing bits bound the overlap from above.  What passes is
+Two sets that reach the wanted Jaccard similarity share one of their rarest members and are of similar
+size, so documents meet in tiles, one per such member and band of sizes.  Within a tile hashed parity
+bitmaps are compared first: their differing bits bound the overlap from above.  What passes is
 checked by intersecting the sorted sets.  Tiles return links to one member each, never all pairs.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from quire.llm.components import smallest_reachable
 from quire.llm.tiles import in_tiles, whole_tiles
 from quire.session import materialize
 
-_BITS = 512
+_BITS = 512, 65_536  # shortest and longest bitmap
 _random = np.random.default_rng(11)
 _VALUES = _random.integers(1, 2**64, 256, np.uint64) | np.uint64(1)
 _VALUES[65:91] = _VALUES[97:123]  # A-Z count as a-z
@@ -62,8 +63,9 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def parity_bitmap(codes: np.ndarray) -> bytes:
-    """One bit per hash slot, set when an odd number of members fall into it."""
-    return np.packbits((np.bincount((codes & np.uint64(_BITS - 1)).astype(np.int64), minlength=_BITS) & 1).astype(np.uint8)).tobytes()
+    """One bit per hash slot, set when an odd number of members fall into it; about one slot per member."""
+    slots = min(max(1 << len(codes).bit_length(), _BITS[0]), _BITS[1])
+    return np.packbits((np.bincount((codes & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1).astype(np.uint8)).tobytes()
 
 
 def link_similar(
@@ -132,7 +134,21 @@ def _overlaps(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]
 
 
 def _bitmaps(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
+    """Bitmaps as rows of one width: longer ones are folded to the shortest, which keeps their parities."""
+    width = min(map(len, column)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width)) for bits in column])
+
+
+def _tile_links(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Links ``(a, b)`` within tiles: exact where the rows have ``codes``, otherwise all that bitmaps allow."""
+    for rows, begins in whole_tiles(frames):
+        docs, sizes = rows.doc.to_numpy(), rows.n.to_numpy()
+        linked = np.arange(len(rows))
+        for begin, end in zip(begins, [*begins[1:], len(rows)]):
+            overlap = _overlaps([np.frombuffer(c, np.uint64) for c in rows.codes[begin:end]]) if "codes" in rows else None
+            linked[begin:end] = begin + link_similar(sizes[begin:end], _bitmaps(rows.bits[begin:end]), percent, overlap)
+        moved = linked != np.arange(len(rows))
+        yield pd.DataFrame({"a": docs[moved], "b": docs[linked[moved]]}).drop_duplicates()
 
 
 def similar_documents(
@@ -167,33 +183,25 @@ def similar_documents(
     groups = sets.where("n > 0 and doc is not null").groupBy("same").agg(F.min("doc").alias("first"))
     unique = sets.join(groups, (sets.same == groups.same) & (sets.doc == groups["first"]), "left_semi").dropDuplicates(["same"])
 
+    # Similar sets lie in the same band of sizes or in neighbouring ones; the bands are a little wider than needed.
+    band = F.floor(F.log("n") / -log(percent / 100 * 0.999))
     # Partitioned once: counting the members and filtering by the counts read the same exchange.
-    meeting = unique.select("doc", F.explode("rare").alias("member")).repartition("member")
+    meeting = (
+        unique.select("doc", F.explode("rare").alias("member"), F.array(band, band + 1).alias("bands"))
+        .select("doc", "member", F.explode("bands").alias("band"))
+        .select("doc", F.xxhash64("member", "band").alias("member")).repartition("member")
+    )
     shared = meeting.groupBy("member").agg(F.count("*").alias("n")).where("n > 1").select("member")
-    tiles = in_tiles(materialize(meeting.join(shared, "member")), "member").join(unique.select("doc", "n", "bits"), "doc")
-
-    def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Links between documents that the bitmaps do not keep apart."""
-        for rows, begins in whole_tiles(frames):
-            docs, sizes, bitmaps = rows.doc.to_numpy(), rows.n.to_numpy(), _bitmaps(rows.bits)
-            counts = np.diff(np.append(begins, len(rows)))
-            # Most tiles hold two documents: all of those at once.
-            one = begins[counts == 2]
-            both = sizes[one] + sizes[one + 1]
-            different = np.bitwise_count(bitmaps[one] ^ bitmaps[one + 1]).sum(axis=1, dtype=np.int64)
-            near = (both - different) // 2 * (100 + percent) >= percent * both
-            linked = np.arange(len(rows))
-            linked[one[near] + 1] = one[near]
-            for begin, count in zip(begins[counts > 2], counts[counts > 2]):
-                tile = slice(begin, begin + count)
-                linked[tile] = begin + link_similar(sizes[tile], bitmaps[tile], percent)
-            moved = linked != np.arange(len(rows))
-            yield pd.DataFrame({"a": docs[moved], "b": docs[linked[moved]]}).drop_duplicates()
+    meeting = materialize(meeting.join(shared, "member"))
+    # Members that bring the same documents together are needed once.
+    companies = meeting.groupBy("member").agg(F.bit_xor(F.xxhash64("doc")).alias("company"), F.count("*").alias("n"))
+    meeting = meeting.join(companies.groupBy("company", "n").agg(F.min("member").alias("member")).select("member"), "member")
+    tiles = in_tiles(meeting, "member").join(unique.select("doc", "n", "bits"), "doc")
 
     # Each document lands in one crowd of possible duplicates, so its set travels once.
     crowds = smallest_reachable(
         tiles.select("tile", "doc", "n", "bits").repartition("tile").sortWithinPartitions("tile")
-        .mapInPandas(candidates, "a long, b long")
+        .mapInPandas(lambda frames: _tile_links(frames, percent), "a long, b long")
     )
     placed = in_tiles(crowds, "component", "node").groupBy(F.col("node").alias("doc")).agg(F.collect_list("tile").alias("tiles"))
 
@@ -205,21 +213,11 @@ def similar_documents(
                 "bits": [parity_bitmap(c) for c in codes], "codes": [c.tobytes() for c in codes],
             })
 
-    def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, begins in whole_tiles(frames):
-            docs, sizes, bitmaps = rows.doc.to_numpy(), rows.n.to_numpy(), _bitmaps(rows.bits)
-            linked = np.arange(len(rows))
-            for begin, end in zip(begins, [*begins[1:], len(rows)]):
-                overlap = _overlaps([np.frombuffer(codes, np.uint64) for codes in rows.codes[begin:end]])
-                linked[begin:end] = begin + link_similar(sizes[begin:end], bitmaps[begin:end], percent, overlap)
-            moved = linked != np.arange(len(rows))
-            yield pd.DataFrame({"a": docs[moved], "b": docs[linked[moved]]})
-
     links = (
         texts.join(placed, "doc").select("doc", "body", "tiles")
         .mapInPandas(members, "doc long, tile array<long>, n long, bits binary, codes binary")
         .withColumn("tile", F.explode("tile")).repartition("tile").sortWithinPartitions("tile")
-        .mapInPandas(verify, "a long, b long")
+        .mapInPandas(lambda frames: _tile_links(frames, percent), "a long, b long")
     )
     reached = smallest_reachable(links)
     component = groups.join(reached, groups["first"] == reached.node, "left").select(
