@@ -24,7 +24,7 @@ MIN_BYTES = 400
 _CHUNK = 1 << 19
 _POSITION = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
-_SORTED_BYTES = 8_000_000
+_SORTED_BYTES = 2_000_000  # sorting takes some 50 times this memory
 
 
 @lru_cache(maxsize=1)
