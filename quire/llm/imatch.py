@@ -29,18 +29,31 @@ def lexicon(documents: DataFrame, text: str = "text", min_idf: float = 1.5, max_
     there are: small enough to broadcast.
     """
     total = documents.count()
-    terms = documents.select(F.explode(term_hashes(F.col(text))).alias("term"))
+    # The outer form spares a filter for empty arrays, which would split every text twice.
+    terms = documents.select(F.explode_outer(term_hashes(F.col(text))).alias("term")).where("term is not null")
     return terms.groupBy("term").agg(F.count("*").alias("df")).where(
         (F.col("df") >= total * exp(-max_idf)) & (F.col("df") <= total * exp(-min_idf))
     ).select("term")
 
 
+def _part(term: Column, deal: Column, level: Column) -> Column:
+    """Which of ``2 ** level`` parts of the lexicon a term falls into; every ``deal`` mixes the terms anew."""
+    return F.xxhash64(term, deal).bitwiseAND(F.call_function("shiftleft", F.lit(1), level) - 1)
+
+
+def _terms_in_subsets(terms: Column, level: Column) -> Column:
+    """The terms that any subset can keep: with more parts than subsets, most terms are in none."""
+    dealt_once = F.call_function("shiftleft", F.lit(1), level) >= SUBSETS
+    return F.when(dealt_once, F.filter(terms, lambda t: _part(t, F.lit(0), level) < SUBSETS)).otherwise(terms)
+
+
 def _subset_hashes(terms: Column, level: Column) -> Column:
     """One hash per subset; at ``level`` a subset keeps one in ``2 ** level`` terms.  Empty subsets give ``-``."""
-    mask = F.call_function("shiftleft", F.lit(1), level) - 1
+    parts = F.call_function("shiftleft", F.lit(1), level)
 
     def one(subset: int) -> Column:
-        kept = F.filter(terms, lambda t: F.xxhash64(t, F.lit(subset)).bitwiseAND(mask) == 0)
+        deal, part = F.call_function("shiftright", F.lit(subset), level), F.lit(subset) % parts
+        kept = F.filter(terms, lambda t: _part(t, deal, level) == part)
         digest = F.right(F.lpad(F.lower(F.hex(F.xxhash64(kept))), 16, "0"), F.lit(8))
         return F.when(F.size(kept) > 0, digest).otherwise("-")
 
@@ -60,7 +73,7 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame, key:
     each = rows.select(F.col(key).alias("key"), F.struct(*others, F.lit(0).alias("none")).alias("others"), F.explode(sides).alias("of"))
     each = each.select(
         "key", "others", "of.side", F.xxhash64("of.text").alias("whole"),
-        F.explode(F.concat(F.array(F.lit(_EVERY_TEXT).cast("long")), term_hashes(F.col("of.text")))).alias("term"),
+        F.explode_outer(F.concat(F.array(F.lit(_EVERY_TEXT).cast("long")), term_hashes(F.col("of.text")))).alias("term"),
     )
     always = F.col("term") == _EVERY_TEXT
     known = terms.union(rows.sparkSession.range(1).select(F.lit(_EVERY_TEXT).cast("long")))
@@ -70,10 +83,10 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame, key:
         F.sort_array(F.collect_set(F.when(~always, F.col("term")))).alias("terms"), F.max("row").alias("row")
     )
     level = F.greatest(F.floor(F.log2(F.size("terms"))), F.lit(0)).cast("int")
-    printed = grouped.withColumn("level", level).select(
+    printed = grouped.withColumn("level", level).withColumn("few", _terms_in_subsets(F.col("terms"), F.col("level"))).select(
         "key", "side", "row",
         F.when(F.size("terms") == 0, F.concat(F.lit("text "), F.lower(F.hex("row.whole")))).otherwise(
-            F.concat_ws(" ", "level", _subset_hashes(F.col("terms"), F.col("level")), _subset_hashes(F.col("terms"), F.col("level") + 1))
+            F.concat_ws(" ", "level", _subset_hashes(F.col("few"), F.col("level")), _subset_hashes(F.col("few"), F.col("level") + 1))
         ).alias("print"),
     )
     return printed.groupBy("key").agg(
