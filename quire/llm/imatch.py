@@ -2,18 +2,19 @@
 
 Very common terms say little and very rare ones change with every edit, so only terms within a band of inverse
 document frequency count.  Each subset keeps a random part of them; an edit leaves the subsets without a
-changed term intact.  Subsets are sized to hold a few of the text's terms, whatever its length.
+changed term intact.  Subsets are sized to hold one or two of the text's terms, whatever its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import exp
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUBSETS = 24
-_EVERY_TEXT = 0  # a term that stands in every text, so that none is lost
+_SLOTS = 1 << 17  # a few terms of the lexicon each
 
 
 def term_hashes(text: Column) -> Column:
@@ -26,7 +27,7 @@ def lexicon(documents: DataFrame, text: str = "text", min_idf: float = 1.5, max_
     """Terms whose inverse document frequency ``ln(N / df)`` lies in the band.
 
     At most ``exp(max_idf)`` times as many terms as a document has on average, however many documents
-    there are: small enough to broadcast.
+    there are: small enough to send to every task.
     """
     total = documents.count()
     # The outer form spares a filter for empty arrays, which would split every text twice.
@@ -36,64 +37,66 @@ def lexicon(documents: DataFrame, text: str = "text", min_idf: float = 1.5, max_
     ).select("term")
 
 
-def _part(term: Column, deal: Column, level: Column) -> Column:
-    """Which of ``2 ** level`` parts of the lexicon a term falls into; every ``deal`` mixes the terms anew."""
-    return F.xxhash64(term, deal).bitwiseAND(F.call_function("shiftleft", F.lit(1), level) - 1)
+def _subset_hashes(subsets: Column) -> Column:
+    """One hash for each subset's terms; empty subsets give ``-``."""
+    digest = lambda kept: F.hex(F.xxhash64(kept).bitwiseAND(0xFFFFFFFF))
+    return F.transform(subsets, lambda kept: F.when(F.size(kept) > 0, digest(kept)).otherwise("-"))
 
 
-def _terms_in_subsets(terms: Column, level: Column) -> Column:
-    """The terms that any subset can keep: with more parts than subsets, most terms are in none."""
-    dealt_once = F.call_function("shiftleft", F.lit(1), level) >= SUBSETS
-    return F.when(dealt_once, F.filter(terms, lambda t: _part(t, F.lit(0), level) < SUBSETS)).otherwise(terms)
+def _lookup_table(terms: DataFrame) -> DataFrame:
+    """One row: the lexicon's terms as an array of short arrays, placed by the last bits of their hash."""
+    slot = F.col("term").bitwiseAND(_SLOTS - 1)
+    empty = terms.sparkSession.range(_SLOTS).select(F.col("id").alias("slot"), F.lit(None).cast("long").alias("term"))
+    slots = terms.select(slot.alias("slot"), "term").union(empty).groupBy("slot").agg(F.collect_list("term").alias("terms"))
+    return slots.agg(F.sort_array(F.collect_list(F.struct("slot", "terms"))).alias("slots")).select("slots.terms")
 
 
-def _subset_hashes(terms: Column, level: Column) -> Column:
-    """One hash per subset; at ``level`` a subset keeps one in ``2 ** level`` terms.  Empty subsets give ``-``."""
-    parts = F.call_function("shiftleft", F.lit(1), level)
-
-    def one(subset: int) -> Column:
-        deal, part = F.call_function("shiftright", F.lit(subset), level), F.lit(subset) % parts
-        kept = F.filter(terms, lambda t: _part(t, deal, level) == part)
-        digest = F.right(F.lpad(F.lower(F.hex(F.xxhash64(kept))), 16, "0"), F.lit(8))
-        return F.when(F.size(kept) > 0, digest).otherwise("-")
-
-    return F.concat_ws(" ", *map(one, range(SUBSETS)))
-
-
-def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Replace each column named in ``texts`` by its fingerprint, a string; other columns stay.
+def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame) -> DataFrame:
+    """Replace each column named in ``texts`` by its fingerprint, a string; all rows and other columns stay.
 
     Equal texts have equal fingerprints.  A text without a term of the lexicon gets the hash of the whole text.  Null
-    texts count as empty.  Rows that share a key are one document with the terms of all.
+    texts count as empty.  Terms are looked up in place, so no row moves.
     """
-    others = [c for c in rows.columns if c not in (key, *texts)]
-    sides = F.array(*(
-        F.struct(F.lit(i).alias("side"), F.coalesce(c, F.lit("")).alias("text")) for i, c in enumerate(texts)
-    ))
-    each = rows.select(F.col(key).alias("key"), F.struct(*others, F.lit(0).alias("none")).alias("others"), F.explode(sides).alias("of"))
-    each = each.select(
-        "key", "others", "of.side", F.xxhash64("of.text").alias("whole"),
-        F.explode_outer(F.concat(F.array(F.lit(_EVERY_TEXT).cast("long")), term_hashes(F.col("of.text")))).alias("term"),
-    )
-    always = F.col("term") == _EVERY_TEXT
-    known = terms.union(rows.sparkSession.range(1).select(F.lit(_EVERY_TEXT).cast("long")))
-    # Only the term of every text carries the other columns on.
-    held = each.select("key", "side", "term", F.when(always, F.struct("others", "whole")).alias("row")).join(F.broadcast(known), "term")
-    grouped = held.groupBy("key", "side").agg(
-        F.sort_array(F.collect_set(F.when(~always, F.col("term")))).alias("terms"), F.max("row").alias("row")
-    )
-    level = F.greatest(F.floor(F.log2(F.size("terms"))), F.lit(0)).cast("int")
-    printed = grouped.withColumn("level", level).withColumn("few", _terms_in_subsets(F.col("terms"), F.col("level"))).select(
-        "key", "side", "row",
-        F.when(F.size("terms") == 0, F.concat(F.lit("text "), F.lower(F.hex("row.whole")))).otherwise(
-            F.concat_ws(" ", "level", _subset_hashes(F.col("few"), F.col("level")), _subset_hashes(F.col("few"), F.col("level") + 1))
-        ).alias("print"),
-    )
-    return printed.groupBy("key").agg(
-        F.max("row").alias("row"), *(F.max(F.when(F.col("side") == i, F.col("print"))).alias(f"print{i}") for i in range(len(texts)))
-    ).select(
-        F.col("key").alias(key), *(F.col(f"row.others.`{c}`") for c in others), *(F.col(f"print{i}").alias(c) for i, c in enumerate(texts))
-    )
+    others = [F.col(f"`{c}`") for c in rows.columns if c not in texts]
+    columns = {c: f"`{c}`" for c in texts}
+    table = _lookup_table(terms).scalar()
+
+    def known(of: str) -> Column:
+        held = F.filter(term_hashes(F.col(f"{of}.text")), lambda t: F.array_contains(
+            F.get(F.col(f"{of}.lexicon"), t.bitwiseAND(_SLOTS - 1).cast("int")), t
+        ))
+        return F.struct(F.sort_array(held).alias("terms"), F.col(f"{of}.whole").alias("whole"))
+
+    # A subset is a part of the lexicon: the terms whose hash ends in its number, over ``level`` bits.
+    def chosen(of: str) -> Column:
+        level = F.greatest(F.floor(F.log2(F.size(f"{of}.terms"))), F.lit(SUBSETS.bit_length())).cast("int")
+        parts = F.call_function("shiftleft", F.lit(1).cast("long"), level)
+        return F.struct(
+            F.filter(f"{of}.terms", lambda t: t.bitwiseAND(parts - 1) < SUBSETS).alias("few"),
+            level.alias("level"), parts.alias("parts"), f"{of}.whole",
+        )
+
+    def subsets(of: str) -> Column:
+        last = F.col(f"{of}.parts") - 1
+        numbers = F.array(*(F.lit(i).cast("long") for i in range(SUBSETS)))
+        return F.struct(
+            F.transform(numbers, lambda i: F.filter(f"{of}.few", lambda t: t.bitwiseAND(last) == i)).alias("subsets"),
+            *(f"{of}.{name}" for name in ("few", "level", "parts", "whole")),
+        )
+
+    def fingerprint(of: str) -> Column:
+        half = F.transform(f"{of}.subsets", lambda kept: F.filter(kept, lambda t: t.bitwiseAND(F.col(f"{of}.parts")) == 0))
+        return F.when(F.size(f"{of}.few") == 0, F.concat(F.lit("text "), F.hex(f"{of}.whole"))).otherwise(
+            F.concat_ws(" ", f"{of}.level", _subset_hashes(F.col(f"{of}.subsets")), _subset_hashes(half))
+        )
+
+    def step(frame: DataFrame, change: Callable[[str], Column]) -> DataFrame:
+        return frame.select(*others, *(change(of).alias(name) for name, of in columns.items()))
+
+    # The lexicon is read once per column right after it is added, so Spark looks it up in place and no row carries it.
+    hashed = step(rows, lambda of: F.struct(F.coalesce(of, F.lit("")).alias("text"), F.xxhash64(F.coalesce(of, F.lit(""))).alias("whole")))
+    beside = step(hashed, lambda of: F.struct(F.col(f"{of}.text"), F.col(f"{of}.whole"), table.alias("lexicon")))
+    return step(step(step(step(beside, known), chosen), subsets), fingerprint)
 
 
 def likeness(one: Column, other: Column) -> Column:
