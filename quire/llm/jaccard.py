@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.batches import bound_batches
 from quire.llm.components import smallest_reachable
 from quire.llm.tiles import in_tiles, whole_tiles
 from quire.session import materialize
@@ -177,6 +178,7 @@ def similar_documents(
     described = pa.schema([
         ("doc", pa.int64()), ("n", pa.int64()), ("same", pa.binary()), ("rare", pa.list_(pa.int64())), ("bits", pa.binary()),
     ])
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
     sets = materialize(texts.mapInArrow(describe, "doc long, n long, same binary, rare array<long>, bits binary"))
     # Equal sets are one document from here on.

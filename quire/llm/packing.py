@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.batches import bound_batches
 from quire.llm.tokens import default_vocabulary, encoder
 
 END_OF_DOCUMENT = 1
@@ -78,6 +79,7 @@ def pack_documents(
     """
     if capacity < _SHORTEST_CUT or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two, 16 or more")
+    bound_batches(documents.sparkSession)
     source = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     schema = f"key {source.schema['key'].dataType.simpleString()}, {_OUTPUT}"
     names = ["key", *(part.split()[0] for part in _OUTPUT.split(", "))]

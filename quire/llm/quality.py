@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.batches import bound_batches
+
 THRESHOLD_SCORE = 0.3
 _MARKS = b".,!?;:'\"-|*#%&$@/\\<>=_+~^()[]{}"
 _REPEATED_MARK = re.compile(r"([^\w\s])\1")
@@ -76,6 +78,7 @@ def fit_ranker(
     :func:`labelled_sample`).  Rows whose label is null are ignored.  When a class is missing
     there is nothing to compare, and the ranker accepts every text.
     """
+    bound_batches(labelled.sparkSession)
     features = F.pandas_udf(lambda ts: pd.Series([text_features(t).tolist() for t in ts]), "array<double>")
     rows = (
         labelled.where(F.col(preferred).isin(0, 1))
@@ -128,6 +131,7 @@ def score_documents(documents: DataFrame, ranker: QualityRanker, key: str = "doc
 
     One row out for each row in, repeated rows and null keys included; a null text counts as empty.
     """
+    bound_batches(documents.sparkSession)
     return documents.select(
         F.col(key), held_out(F.col(key)).alias("held_out"), ranker.score_column(F.col(text)).alias("score")
     ).withColumn("predicted", (F.col("score") >= THRESHOLD_SCORE).cast("int"))

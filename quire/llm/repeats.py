@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.llm.batches import bound_batches
 from quire.session import materialize
 
 MIN_BYTES = 400
@@ -234,6 +235,7 @@ def remove_repeats(
     """
     if keep not in ("first", "none"):
         raise ValueError("keep must be 'first' or 'none'")
+    bound_batches(documents.sparkSession)
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     own = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row")
     rows = documents.select(own, F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("raw"))
