@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier line of any document.
 
-    Documents made up mostly of such lines are copies; they stay whole for the next stage.
+    Documents that share most of their text with one earlier document are copies; they stay whole for the next stage.
     """
     kept = lines.remove_repeated_lines(docs, largest_share=0.5)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)

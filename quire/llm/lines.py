@@ -77,11 +77,11 @@ def _trigram_bitmap(points: np.ndarray) -> np.ndarray:
 
 
 def _nearly_repeated(lines: list[str], begins: np.ndarray, edits: int) -> np.ndarray:
-    """Which lines have an earlier one within ``edits`` in their tile; tiles hold lines in document order."""
+    """For each line the first earlier one within ``edits`` in its tile, or -1; tiles hold lines in document order."""
     points = [np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.int64) for line in lines]
     sizes = np.array([len(p) for p in points])
     bitmaps = np.stack([_trigram_bitmap(p) for p in points])
-    found = np.zeros(len(lines), bool)
+    found = np.full(len(lines), -1)
 
     def partners(i: int, begin: int) -> Iterator[int]:
         """Earlier lines of the tile that sizes and bitmaps leave possible: an edit changes six trigrams at most."""
@@ -99,9 +99,10 @@ def _nearly_repeated(lines: list[str], begins: np.ndarray, edits: int) -> np.nda
                 end += 1
             both = [sorted((points[i], points[j]), key=len) for i, j, _ in pairs[begin:end]]
             near = within_edits([b for _, b in both], [a for a, _ in both], edits)
-            for (i, _, more), hit in zip(pairs[begin:end], near):
-                found[i] |= hit
-                if not hit:
+            for (i, j, more), hit in zip(pairs[begin:end], near):
+                if hit:
+                    found[i] = j
+                else:
                     waiting.append((i, more))
             begin = end
     return found
@@ -116,8 +117,8 @@ def remove_repeated_lines(
     A line goes when an earlier line (by key, then place) equals it, or comes within ``edits`` edits and
     both have ``min_chars`` characters or more.  Added columns ``n_lines`` and ``n_removed`` replace any of those names.
 
-    A document that would lose more than ``largest_share`` of its lines is left whole: it is a copy, for
-    document-level deduplication to judge.
+    A document is left whole if lines first seen in one and the same earlier document make up more than
+    ``largest_share`` of both texts: it is a copy, for document-level deduplication to judge.
 
     Blank lines stay and match nothing.  Null texts stay null, with no lines; a text that loses all lines becomes
     empty.  Rows with a null key are left as they are.  Rows that repeat a key count as copies of one
@@ -125,10 +126,13 @@ def remove_repeated_lines(
     """
     rows = documents.drop("n_lines", "n_removed").repartition(key)
     split = F.split(F.col(text), "\n")
-    lines = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(split).alias("place", "line"))
+    lines = documents.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.length(text).alias("total"), F.posexplode(split).alias("place", "line"))
     lines = lines.where(F.trim("line") != "")
-    places = materialize(lines.select("doc", "place", F.xxhash64("line").alias("name"), F.crc32("line").alias("check")))
-    firsts = places.groupBy("name", "check").agg(F.min(F.struct("doc", "place")).alias("first"))
+    sizes = ["size", "total"] if largest_share < 1 else []
+    places = materialize(lines.withColumn("size", F.length("line")).select(
+        "doc", "place", F.xxhash64("line").alias("name"), F.crc32("line").alias("check"), *sizes
+    ))
+    firsts = places.groupBy("name", "check").agg(F.min(F.struct("doc", "place", *sizes[1:])).alias("first"))
 
     # Partitioned once: counting the lines of a segment and filtering by the counts read the same exchange.
     keyed = (
@@ -149,23 +153,43 @@ def remove_repeated_lines(
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for tile, begins in whole_tiles(frames):
-            yield pd.DataFrame({"name": tile.name_[_nearly_repeated(tile.line.tolist(), begins, edits)]})
+            partner = _nearly_repeated(tile.line.tolist(), begins, edits)
+            hit = partner >= 0
+            yield pd.DataFrame({"name": tile.name_.to_numpy()[hit], "source": tile.doc.to_numpy()[partner[hit]]})
 
     near = (
         rows.select(F.col(key).alias("doc"), split.alias("lines")).join(placed, "doc")
         .select("doc", "lines", F.explode("wanted").alias("w"))
         .select("doc", F.col("w.place").alias("place"), F.col("w.name").alias("name_"), F.get("lines", "w.place").alias("line"), F.explode("w.tiles").alias("tile"))
-        .repartition("tile").sortWithinPartitions("tile", "doc", "place").select("tile", "name_", "line")
-        .mapInPandas(compare, "name long").distinct().withColumn("near", F.lit(True))
+        .repartition("tile").sortWithinPartitions("tile", "doc", "place").select("tile", "name_", "line", "doc")
+        .mapInPandas(compare, f"name long, source {documents.schema[key].dataType.simpleString()}")
+        .groupBy("name").agg(F.min("source").alias("source")).withColumn("near", F.lit(True))
     )
-    removed = (
+    repeated = (
         places.join(firsts, ["name", "check"]).join(near, "name", "left")
-        .where(F.col("near") | (F.struct("doc", "place") != F.col("first")))
-        .groupBy("doc").agg(F.collect_set("place").alias("gone"))
+        .where(F.col("near") | (F.struct("doc", "place") != F.struct("first.doc", "first.place")))
     )
+    if largest_share < 1:
+        source = F.when(F.col("first.doc") != F.col("doc"), F.col("first.doc")).otherwise(F.col("source"))
+        copied = F.aggregate("lines", F.lit(0), lambda total, line: total + line["size"] + 1)
+        removed = (
+            repeated.groupBy("doc", source.alias("source")).agg(
+                F.collect_set(F.struct("place", "size")).alias("lines"),
+                F.max(F.when(F.col("first.doc") != F.col("doc"), F.col("first.total"))).alias("total"),
+            )
+            .groupBy("doc").agg(
+                F.flatten(F.collect_list("lines.place")).alias("gone"),
+                F.max(F.when(
+                    (F.col("source") != F.col("doc")) & (copied > (F.coalesce("total", F.lit(0)) + 1) * largest_share), copied
+                )).alias("copied"),
+            )
+            .withColumn("copied", F.coalesce("copied", F.lit(0)))
+        )
+    else:
+        removed = repeated.groupBy("doc").agg(F.collect_set("place").alias("gone"), F.lit(0).alias("copied"))
     joined = rows.join(removed, rows[key] == removed["doc"], "left").drop("doc").withColumn(
-        "gone", F.when(F.size("gone") <= F.size(split) * largest_share, F.col("gone"))
-    )
+        "gone", F.when(F.col("copied") <= (F.length(text) + 1) * largest_share, F.col("gone"))
+    ).drop("copied")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("gone", i)), "\n")
     return joined.withColumns({
         text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(kept),

@@ -102,6 +102,21 @@ def test_repeated_lines_match_brute_force(spark):
     assert all(r.tile == 2 for r in found)
 
 
+def test_only_copies_of_one_document_keep_their_repeated_lines(spark):
+    story = [f"{word} of the first story stands here" for word in ("beginning", "middle", "turning point", "end")]
+    texts = [
+        ["Shared header of the site", *story],
+        ["A text of its own that is long enough to stand", "Shared footer of the site, with an address"],
+        ["Shared header of the site", "short", "Shared footer of the site, with an address"],
+        ["Shared header of the site", *story[:3], "another close"],
+        ["said three times", "said three times", "said three times"],
+    ]
+    rows = [(i, "\n".join(text)) for i, text in enumerate(texts)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), largest_share=0.5).collect()
+    expected = {**dict(rows), 2: "short", 4: "said three times"}
+    assert {r.doc_id: r.text for r in found} == expected
+
+
 @pytest.mark.parametrize("keep", ["first", "none"])
 def test_repeated_passages_match_brute_force(spark, keep):
     draw = random.Random(3)
