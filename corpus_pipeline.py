@@ -14,6 +14,7 @@ from quire.session import scratch_path
 from quire.sources.tables import table_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+PASSAGE_BYTES = 200  # 51 words of prose take more, in 99% of all places
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out passages of 400 bytes or more that occur earlier, and keep their first occurrence."""
-    kept = repeats.remove_repeats(docs)
+    """Take out passages of more than 50 words that occur earlier, and keep their first occurrence."""
+    kept = repeats.remove_repeats(docs, min_bytes=PASSAGE_BYTES)
     cut = F.col("n_removed") > 0
     text = F.pandas_udf(repeats.whole_characters, "string")(F.when(cut, F.col("kept")))
     return kept.withColumn("text", F.when(cut, text).otherwise(F.col("text"))).withColumn(

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quire.llm import jaccard, lines, repeats
 from quire.llm.components import smallest_reachable
 
@@ -141,6 +142,15 @@ def test_repeated_passages_match_brute_force(spark, keep):
     assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in found} == expected
 
 
+def test_pipeline_removes_repeated_passages_of_51_words(spark):
+    draw = random.Random(8)
+    passage = " ".join("".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(51))
+    rows = [(1, f"One start, {passage} one end", "en", "web", 0), (2, f"Another opening. {passage}! And a close", "en", "web", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: "Another opening.! And a close"}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard.similar_documents(empty).count() == 0
