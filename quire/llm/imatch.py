@@ -13,6 +13,8 @@ from math import exp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import materialize
+
 SUBSETS = 24
 _SLOTS = 1 << 17  # a few terms of the lexicon each
 
@@ -23,16 +25,31 @@ def term_hashes(text: Column) -> Column:
     return F.transform(F.filter(terms, lambda t: t != ""), lambda t: F.xxhash64(t))
 
 
+def _copy_group(text: Column) -> Column:
+    """A hash that most near copies of a text share: the smallest over its sentences, or the whole text's."""
+    sentences = F.filter(F.split(F.lower(text), r"[.!?\n]+"), lambda s: F.length(s) >= 20)
+    return F.coalesce(F.array_min(F.transform(sentences, lambda s: F.xxhash64(s))), F.xxhash64(F.lower(text)))
+
+
 def lexicon(documents: DataFrame, text: str = "text", min_idf: float = 1.5, max_idf: float = 7.0) -> DataFrame:
     """Terms whose inverse document frequency ``ln(N / df)`` lies in the band.
 
+    Copies and most near copies of a text count as one document together, so that a text copied very often
+    keeps its terms.
+
     At most ``exp(max_idf)`` times as many terms as a document has on average, however many documents
     there are: small enough to send to every task.
     """
-    total = documents.count()
-    # The outer form spares a filter for empty arrays, which would split every text twice.
-    terms = documents.select(F.explode_outer(term_hashes(F.col(text))).alias("term")).where("term is not null")
-    return terms.groupBy("term").agg(F.count("*").alias("df")).where(
+    group = _copy_group(F.coalesce(F.col(text), F.lit(""))).alias("group")
+    groups = materialize(documents.select(group).groupBy("group").agg(F.count("*").alias("copies")))
+    total = groups.count()
+    copied = groups.where("copies > 1").select("group", (1 / F.col("copies")).alias("part"))
+    # Broadcast, as a shuffle would move all texts.  The outer form spares a filter for empty arrays, which
+    # would split every text twice.
+    terms = documents.select(group, text).join(F.broadcast(copied), "group", "left").select(
+        F.coalesce("part", F.lit(1.0)).alias("part"), F.explode_outer(term_hashes(F.col(text))).alias("term")
+    ).where("term is not null")
+    return terms.groupBy("term").agg(F.sum("part").alias("df")).where(
         (F.col("df") >= total * exp(-max_idf)) & (F.col("df") <= total * exp(-min_idf))
     ).select("term")
 
@@ -54,7 +71,7 @@ def _lookup_table(terms: DataFrame) -> DataFrame:
 def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame) -> DataFrame:
     """Replace each column named in ``texts`` by its fingerprint, a string; all rows and other columns stay.
 
-    Equal texts have equal fingerprints.  A text without a term of the lexicon gets the hash of the whole text.  Null
+    Equal texts have equal fingerprints.  A text without a term of the lexicon is judged by all its terms.  Null
     texts count as empty.  Terms are looked up in place, so no row moves.
     """
     others = [F.col(f"`{c}`") for c in rows.columns if c not in texts]
@@ -62,10 +79,19 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame) -> Da
     table = _lookup_table(terms).scalar()
 
     def known(of: str) -> Column:
-        held = F.filter(term_hashes(F.col(f"{of}.text")), lambda t: F.array_contains(
+        marked = F.transform(term_hashes(F.col(f"{of}.text")), lambda t: F.struct(t.alias("term"), F.array_contains(
             F.get(F.col(f"{of}.lexicon"), t.bitwiseAND(_SLOTS - 1).cast("int")), t
-        ))
-        return F.struct(F.sort_array(held).alias("terms"), F.col(f"{of}.whole").alias("whole"))
+        ).alias("known")))
+        return F.struct(marked.alias("marked"), F.col(f"{of}.whole").alias("whole"))
+
+    def held(of: str) -> Column:
+        return F.struct(
+            F.filter(f"{of}.marked", lambda t: t["known"])["term"].alias("known"), F.col(f"{of}.marked.term").alias("all"), f"{of}.whole",
+        )
+
+    def judged(of: str) -> Column:
+        terms = F.when(F.size(f"{of}.known") > 0, F.col(f"{of}.known")).otherwise(F.col(f"{of}.all"))
+        return F.struct(F.sort_array(terms).alias("terms"), f"{of}.whole")
 
     # A subset is a part of the lexicon: the terms whose hash ends in its number, over ``level`` bits.
     def chosen(of: str) -> Column:
@@ -73,7 +99,8 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame) -> Da
         parts = F.call_function("shiftleft", F.lit(1).cast("long"), level)
         return F.struct(
             F.filter(f"{of}.terms", lambda t: t.bitwiseAND(parts - 1) < SUBSETS).alias("few"),
-            level.alias("level"), parts.alias("parts"), f"{of}.whole",
+            level.alias("level"), parts.alias("parts"),
+            F.when(F.size(f"{of}.terms") > 0, F.xxhash64(f"{of}.terms")).otherwise(F.col(f"{of}.whole")).alias("whole"),
         )
 
     def subsets(of: str) -> Column:
@@ -96,7 +123,9 @@ def fingerprint_texts(rows: DataFrame, texts: list[str], terms: DataFrame) -> Da
     # The lexicon is read once per column right after it is added, so Spark looks it up in place and no row carries it.
     hashed = step(rows, lambda of: F.struct(F.coalesce(of, F.lit("")).alias("text"), F.xxhash64(F.coalesce(of, F.lit(""))).alias("whole")))
     beside = step(hashed, lambda of: F.struct(F.col(f"{of}.text"), F.col(f"{of}.whole"), table.alias("lexicon")))
-    return step(step(step(step(beside, known), chosen), subsets), fingerprint)
+    for change in (known, held, judged, chosen, subsets, fingerprint):
+        beside = step(beside, change)
+    return beside
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -80,6 +80,18 @@ def test_fingerprints_of_equal_and_edited_texts(spark, sf0001):
     assert len(close) == documents.count() and all(r.a == 1 for r in close) and np.mean([r.b for r in close]) < 0.2
 
 
+def test_fingerprints_of_a_text_copied_very_often(spark):
+    word = lambda i, j: f"w{i * 7919 + j * 31}"
+    texts = [". ".join(" ".join(word(i, 8 * s + j) for j in range(8)) for s in range(12)) for i in range(40)]
+    copies = [texts[0]] * 30 + [texts[0].replace(word(0, j), "edited") for j in range(0, 90, 6)]
+    documents = spark.createDataFrame([(text,) for text in texts + copies], "text string")
+    terms = imatch.lexicon(documents)
+    rows = spark.createDataFrame([(texts[0], copies[-1]), ("Nothing known here, at all", "nothing known here at all!")], "a string, b string")
+    near = imatch.fingerprint_texts(rows, ["a", "b"], terms).select(imatch.likeness(F.col("a"), F.col("b"))).collect()
+    assert terms.count() > 40 * 90
+    assert near[0][0] > 0.5 and near[1][0] == 1
+
+
 def test_segmentations_are_distinct_and_drawn_by_probability():
     pieces = segmentations.lattice(segmentations.default_model())
     first, chance, weight = Counter(), {}, Counter()
