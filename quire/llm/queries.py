@@ -55,11 +55,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"))
 
 
-def sampled_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four distinct sampled segmentations of every conversation turn, for training that varies its tokens."""
-    turns = _table(spark, tables_dir, "conversations").withColumn("conv_turn", F.concat_ws(":", "conv_id", "turn"))
-    samples = segmentations.sampled_segmentations(turns, "conv_turn")
+def sampled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four distinct sampled segmentations of every document and conversation turn, for training that varies its tokens.
+
+    ``text_id`` is a document's id, or a turn's conversation and number with a colon between.
+    """
+    turns = _table(spark, tables_dir, "conversations").select(F.concat_ws(":", "conv_id", "turn").alias("text_id"), "text")
+    documents = _table(spark, tables_dir, "documents").select(F.col("doc_id").cast("string").alias("text_id"), "text")
+    samples = segmentations.sampled_segmentations(documents.union(turns), "text_id")
     return samples.select(
-        "conv_turn", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob",
+        "text_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob",
         "inclusion", F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -19,6 +19,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.batches import bound_batches
+
 _SPACE = "▁"  # how the vocabulary writes the space before a word
 
 
@@ -163,6 +165,7 @@ def sampled_segmentations(
                     out.append((name, i, ids, chance, inclusion, pieces.decode(ids)))
             yield pd.DataFrame(out, columns=["key", "sample", "ids", "log_prob", "inclusion", "decoded"])
 
+    bound_batches(texts.sparkSession)
     return texts.select(F.col(key).cast("string").alias("key"), F.coalesce(text, F.lit("")).alias("text")).mapInPandas(
         sample, "key string, sample int, ids array<int>, log_prob double, inclusion double, decoded string"
     ).withColumnRenamed("key", key)

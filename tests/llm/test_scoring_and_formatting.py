@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quire.llm import chat, fixity, imatch, packing, quality, segmentations, topk
+from quire.llm import chat, fixity, imatch, packing, quality, queries, segmentations, topk
 
 
 def test_quality_of_held_out_documents(spark, sf001):
@@ -92,6 +92,12 @@ def test_fingerprints_of_a_text_copied_very_often(spark):
     assert near[0][0] > 0.5 and near[1][0] == 1
 
 
+def test_whole_documents_are_segmented(spark, sf0001):
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").where("length(text) > 1")
+    digests = documents.select(F.col("doc_id").cast("string").alias("text_id"), F.sha2("text", 256).alias("decoded_sha256"))
+    assert digests.join(queries.sampled_texts(spark, sf0001), ["text_id", "decoded_sha256"], "left_anti").count() == 0
+
+
 def test_segmentations_are_distinct_and_drawn_by_probability():
     pieces = segmentations.lattice(segmentations.default_model())
     first, chance, weight = Counter(), {}, Counter()
