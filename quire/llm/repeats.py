@@ -5,12 +5,14 @@ under the smallest hash of its shorter byte grams.  Neighbouring windows with on
 run, and runs whose landmark occurs once drop out before any text moves.  The remaining runs meet by
 landmark.  There, suffixes are put in order by prefix doubling up to ``min_bytes``; the previous and
 next smaller text positions within an equal prefix say whether a passage occurs earlier or later.
+Landmarks with too much text for one task are split further, by a hash of every window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ _CHUNK = 1 << 19
 _POSITION = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
 _SORTED_BYTES = 2_000_000  # sorting takes some 50 times this memory
+_LANDMARK_BYTES = 4_000_000  # a landmark with more text is not sorted in one task
 
 
 @lru_cache(maxsize=1)
@@ -128,6 +131,38 @@ def _compare(rows: pd.DataFrame, keep_first: bool, min_bytes: int) -> pd.DataFra
     return pd.DataFrame(out, columns=["doc", "begin", "end"])
 
 
+def _repeated_windows(segments: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    """Spans to remove from segments of any number, found by counting the hashes of their windows.
+
+    Of equal segments only the first is split into windows.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, start, segment in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                count = len(segment) - min_bytes + 1
+                names = b"".join(blake2b(segment[i : i + min_bytes], digest_size=16).digest() for i in range(count))
+                high, low = np.frombuffer(names, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (high.copy(), low.copy(), np.full(count, doc), np.arange(start, start + count))],
+                    ["high", "low", "doc", "begin"],
+                )
+
+    segments = materialize(segments)
+    distinct = materialize(segments.groupBy("segment").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first")))
+    whole = (
+        segments.join(distinct.where("n > 1"), "segment")
+        .where(F.lit(not keep_first) | (F.struct("doc", "start") != F.col("first")))
+        .select("doc", F.col("start").alias("begin"), (F.col("start") + F.length("segment")).alias("end"))
+    )
+    found = materialize(distinct.select("first.doc", "first.start", "segment").mapInArrow(
+        windows, "high long, low long, doc long, begin long"
+    ))
+    firsts = found.groupBy("high", "low").agg(F.count("*").alias("n"), F.min(F.struct("doc", "begin")).alias("first")).where("n > 1")
+    repeated = found.join(firsts, ["high", "low"]).where(F.lit(not keep_first) | (F.struct("doc", "begin") != F.col("first")))
+    return whole.union(repeated.select("doc", "begin", (F.col("begin") + min_bytes).alias("end")))
+
+
 def repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     """Disjoint byte spans ``(doc, begin, end)`` to remove from distinct texts ``(doc, raw)``.
 
@@ -182,18 +217,26 @@ def repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFr
     found = materialize(texts.where(F.length("raw") >= min_bytes).mapInArrow(
         runs, "doc long, landmark long, start long, count int, again boolean"
     ))
-    shared = found.groupBy("landmark").agg(F.count("*").alias("n"), F.max("again").alias("again"))
-    candidates = (
-        found.drop("again").join(shared.where("n > 1 or again").select("landmark"), "landmark")
-        .groupBy("doc").agg(F.collect_list(F.struct("landmark", "start", "count")).alias("runs"))
-    )
-    segments = texts.join(candidates, "doc").select("doc", "raw", "runs").mapInArrow(
-        cut, "landmark long, doc long, start long, segment binary"
-    )
+    shared = found.groupBy("landmark").agg(
+        F.count("*").alias("n"), F.max("again").alias("again"), F.sum(F.col("count") + (min_bytes - 1)).alias("size")
+    ).where("n > 1 or again")
+
+    def segments(landmarks: DataFrame) -> DataFrame:
+        candidates = (
+            found.drop("again").join(landmarks.select("landmark"), "landmark")
+            .groupBy("doc").agg(F.collect_list(F.struct("landmark", "start", "count")).alias("runs"))
+        )
+        return texts.join(candidates, "doc").select("doc", "raw", "runs").mapInArrow(
+            cut, "landmark long, doc long, start long, segment binary"
+        )
+
     spans = (
-        segments.repartition("landmark").sortWithinPartitions("landmark", "doc", "start")
-        .mapInPandas(compare, "doc long, begin long, end long")
+        segments(shared.where(F.col("size") <= _LANDMARK_BYTES)).repartition("landmark")
+        .sortWithinPartitions("landmark", "doc", "start").mapInPandas(compare, "doc long, begin long, end long")
     )
+    large = materialize(shared.where(F.col("size") > _LANDMARK_BYTES))
+    if not large.isEmpty():
+        spans = spans.union(_repeated_windows(segments(F.broadcast(large)), min_bytes, keep_first))
     ordered = Window.partitionBy("doc").orderBy("begin", "end")
     before = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (

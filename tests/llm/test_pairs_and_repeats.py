@@ -118,8 +118,10 @@ def test_only_copies_of_one_document_keep_their_repeated_lines(spark):
     assert {r.doc_id: r.text for r in found} == expected
 
 
+@pytest.mark.parametrize("most", [4_000_000, 300, 0])
 @pytest.mark.parametrize("keep", ["first", "none"])
-def test_repeated_passages_match_brute_force(spark, keep):
+def test_repeated_passages_match_brute_force(spark, monkeypatch, keep, most):
+    monkeypatch.setattr(repeats, "_LANDMARK_BYTES", most)
     draw = random.Random(3)
     parts = ["".join(draw.choice("abé ") for _ in range(draw.randint(20, 90))) for _ in range(10)]
     rows = [(i, "".join(draw.choice(parts) if draw.random() < 0.7 else draw.choice("xyz") * 9 for _ in range(draw.randint(1, 7)))) for i in range(60)]
