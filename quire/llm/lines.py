@@ -112,7 +112,7 @@ def remove_repeated_lines(
     documents: DataFrame, key: str = "doc_id", text: str = "text", edits: int = 2, min_chars: int = 20,
     largest_share: float = 1.0,
 ) -> DataFrame:
-    """All rows and columns of ``documents``, with repeated lines taken out of ``text``.
+    """All rows and columns of ``documents``, whatever their names, with repeated lines taken out of ``text``.
 
     A line goes when an earlier line (by key, then place) equals it, or comes within ``edits`` edits and
     both have ``min_chars`` characters or more.  Added columns ``n_lines`` and ``n_removed`` replace any of those names.
@@ -187,11 +187,12 @@ def remove_repeated_lines(
         )
     else:
         removed = repeated.groupBy("doc").agg(F.collect_set("place").alias("gone"), F.lit(0).alias("copied"))
-    joined = rows.join(removed, rows[key] == removed["doc"], "left").drop("doc").withColumn(
-        "gone", F.when(F.col("copied") <= (F.length(text) + 1) * largest_share, F.col("gone"))
-    ).drop("copied")
+    own = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row")
+    joined = rows.select(F.col(f"`{key}`").alias("own"), F.col(f"`{text}`").alias("body"), own).join(removed, F.col("own") == F.col("doc"), "left")
+    gone = F.when(F.col("copied") <= (F.length("body") + 1) * largest_share, F.col("gone"))
+    split = F.split("body", "\n")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("gone", i)), "\n")
-    return joined.withColumns({
-        text: F.when(F.col("gone").isNull(), F.col(text)).otherwise(kept),
-        "n_lines": F.greatest(F.size(split), F.lit(0)), "n_removed": F.greatest(F.size("gone"), F.lit(0)),
-    }).drop("gone")
+    return joined.withColumn("gone", gone).select(
+        *(F.when(F.col("gone").isNull(), F.col("body")).otherwise(kept).alias(c) if c == text else F.col(f"row.`{c}`") for c in rows.columns),
+        F.greatest(F.size(split), F.lit(0)).alias("n_lines"), F.greatest(F.size("gone"), F.lit(0)).alias("n_removed"),
+    )

@@ -98,9 +98,11 @@ def test_repeated_lines_match_brute_force(spark):
             if line.strip(" "):
                 seen.append(line)
         expected[doc] = None if text is None else "\n".join(kept)
-    found = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as n_lines", "2 as tile")).collect()
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "*", "1 as n_lines", "2 as tile", "3 as gone", "4 as copied", "5 as doc", "6 as own"
+    )).collect()
     assert {r.doc_id: r.text for r in found} == expected
-    assert all(r.tile == 2 for r in found)
+    assert {(r.tile, r.gone, r.copied, r.doc, r.own) for r in found} == {(2, 3, 4, 5, 6)}
 
 
 def test_only_copies_of_one_document_keep_their_repeated_lines(spark):
