@@ -14,6 +14,9 @@ import tiktoken
 # How the vocabulary's authors split text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The one string that the vocabulary gives an id of its own, wherever it stands in a text.
+CONTROL_TEXT, CONTROL_ID = "<|endoftext|>", 50256
+
 
 def default_vocabulary() -> str:
     """The 50,257-entry vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -25,7 +28,7 @@ class WordEncoder:
 
     A word always starts at a single space between non-space characters, so the ids of a text are
     those of its space-separated parts.  Texts with longer runs of white space around a space are
-    encoded whole.  Strings such as ``<|endoftext|>`` count as ordinary text.
+    encoded whole, and so are those that hold the control string.
     """
 
     def __init__(self, vocabulary: str):
@@ -36,7 +39,8 @@ class WordEncoder:
         self._starts_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self._bpe.encode_ordinary(text), "<u4")
+        first, *others = (self._bpe.encode_ordinary(part) for part in text.split(CONTROL_TEXT))
+        return np.array(first + [token for part in others for token in (CONTROL_ID, *part)], "<u4")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text of an Arrow string array without nulls."""
@@ -51,7 +55,7 @@ class WordEncoder:
         plain = np.flatnonzero(~odd)
 
         # One call for all words; a token that starts with a space starts the next word.
-        ids = self.whole("".join(" " + words[i] for i in plain))
+        ids = np.array(self._bpe.encode_ordinary("".join(" " + words[i] for i in plain)), "<u4")
         begins, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         begins[plain] = np.flatnonzero(self._starts_word[ids])
         sizes[plain] = np.diff(np.append(begins[plain], len(ids)))
@@ -63,6 +67,7 @@ class WordEncoder:
         strange = odd[codes]
         strange[firsts] = False
         whole = np.add.reduceat(strange, firsts, dtype=np.int64) > 0
+        whole |= pc.match_substring(texts, CONTROL_TEXT).to_numpy(zero_copy_only=False)
         return [
             self.whole(texts[i].as_py()) if whole[i]
             else np.concatenate([self.whole(words[codes[first]]), tokens[stops[first] : stops[end - 1]]])

@@ -24,7 +24,9 @@ def test_quality_of_held_out_documents(spark, sf001):
 
 
 def test_packed_ids_equal_the_tokenizer(spark, sf0001):
-    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "a  b \n \n c"), (-4, " x\t y ")], "doc_id long, text string")
+    # Made up: texts that hold the vocabulary's control string.
+    control = [(-5, "one <|endoftext|> two  <|endoftext|>"), (-6, "<|endoftext|>"), (-7, "a<|endoftext|><|endoftext|>b c")]
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, "a  b \n \n c"), (-4, " x\t y "), *control], "doc_id long, text string")
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").union(odd)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
