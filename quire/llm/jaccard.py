@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.batches import bound_batches
+from quire.llm.batches import bound_batches, releasing
 from quire.llm.components import smallest_reachable
 from quire.llm.tiles import in_tiles, whole_tiles
 from quire.session import materialize
@@ -180,7 +180,7 @@ def similar_documents(
     ])
     bound_batches(documents.sparkSession)
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
-    sets = materialize(texts.mapInArrow(describe, "doc long, n long, same binary, rare array<long>, bits binary"))
+    sets = materialize(texts.mapInArrow(lambda batches: releasing(describe(batches)), "doc long, n long, same binary, rare array<long>, bits binary"))
     # Equal sets are one document from here on.
     groups = sets.where("n > 0 and doc is not null").groupBy("same").agg(F.min("doc").alias("first"))
     unique = sets.join(groups, (sets.same == groups.same) & (sets.doc == groups["first"]), "left_semi").dropDuplicates(["same"])
@@ -203,7 +203,7 @@ def similar_documents(
     # Each document lands in one crowd of possible duplicates, so its set travels once.
     crowds = smallest_reachable(
         tiles.select("tile", "doc", "n", "bits").repartition("tile").sortWithinPartitions("tile")
-        .mapInPandas(lambda frames: _tile_links(frames, percent), "a long, b long")
+        .mapInPandas(lambda frames: releasing(_tile_links(frames, percent)), "a long, b long")
     )
     placed = in_tiles(crowds, "component", "node").groupBy(F.col("node").alias("doc")).agg(F.collect_list("tile").alias("tiles"))
 
@@ -219,7 +219,7 @@ def similar_documents(
         texts.join(placed, "doc").select("doc", "body", "tiles")
         .mapInPandas(members, "doc long, tile array<long>, n long, bits binary, codes binary")
         .withColumn("tile", F.explode("tile")).repartition("tile").sortWithinPartitions("tile")
-        .mapInPandas(lambda frames: _tile_links(frames, percent), "a long, b long")
+        .mapInPandas(lambda frames: releasing(_tile_links(frames, percent)), "a long, b long")
     )
     reached = smallest_reachable(links)
     component = groups.join(reached, groups["first"] == reached.node, "left").select(

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.batches import bound_batches
+from quire.llm.batches import bound_batches, releasing
 from quire.llm.tokens import default_vocabulary, encoder
 
 END_OF_DOCUMENT = 1
@@ -118,7 +118,7 @@ def pack_documents(
         if rows:
             yield _batch(rows, names, key_type)
 
-    return source.mapInArrow(pack, schema).withColumnRenamed("key", key)
+    return source.mapInArrow(lambda batches: releasing(pack(batches)), schema).withColumnRenamed("key", key)
 
 
 def _batch(rows: list[tuple], names: list[str], key_type: pa.DataType) -> pa.RecordBatch:

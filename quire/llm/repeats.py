@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.llm.batches import bound_batches
+from quire.llm.batches import bound_batches, release_memory, releasing
 from quire.session import materialize
 
 MIN_BYTES = 400
@@ -215,7 +215,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFr
             yield _compare(pd.concat(held, ignore_index=True), keep_first, min_bytes)
 
     found = materialize(texts.where(F.length("raw") >= min_bytes).mapInArrow(
-        runs, "doc long, landmark long, start long, count int, again boolean"
+        lambda batches: releasing(runs(batches)), "doc long, landmark long, start long, count int, again boolean"
     ))
     shared = found.groupBy("landmark").agg(
         F.count("*").alias("n"), F.max("again").alias("again"), F.sum(F.col("count") + (min_bytes - 1)).alias("size")
@@ -232,7 +232,9 @@ def repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFr
 
     spans = (
         segments(shared.where(F.col("size") <= _LANDMARK_BYTES)).repartition("landmark")
-        .sortWithinPartitions("landmark", "doc", "start").mapInPandas(compare, "doc long, begin long, end long")
+        .sortWithinPartitions("landmark", "doc", "start").mapInPandas(
+            lambda frames: releasing(compare(frames)), "doc long, begin long, end long"
+        )
     )
     large = materialize(shared.where(F.col("size") > _LANDMARK_BYTES))
     if not large.isEmpty():
@@ -246,7 +248,7 @@ def repeated_spans(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFr
     )
 
 
-def _without(raw: pd.Series, spans: pd.Series) -> pd.Series:
+def _without(raw: pd.Series, spans: pd.Series, whole_characters: bool) -> pd.Series:
     def kept(data, removed):
         if data is None:
             return None
@@ -254,24 +256,27 @@ def _without(raw: pd.Series, spans: pd.Series) -> pd.Series:
         for span in removed:
             out.append(data[place : span["begin"]])
             place = span["end"]
-        return b"".join([*out, data[place:]])
-
-    return pd.Series([kept(*pair) for pair in zip(raw, spans)], dtype=object)
-
+        out.append(data[place:])
+        if whole_characters:
+            out = [part.decode("utf-8", "ignore").encode() for part in out]
+        return b"".join(out)
 
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Texts of cut UTF-8 bytes, without characters that a cut went through."""
-    return kept.map(lambda data: data and data.decode("utf-8", "ignore"))
+    cut = pd.Series([kept(*pair) for pair in zip(raw, spans)], dtype=object)
+    release_memory()
+    return cut
 
 
 def remove_repeats(
     documents: DataFrame, key: str = "doc_id", text: str = "text", min_bytes: int = MIN_BYTES, keep: str = "first",
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Remove every byte covered by a ``min_bytes`` string that occurs elsewhere in the input.
 
     With ``keep="first"`` the earliest occurrence (by key, then position) stays; with ``keep="none"``
     all occurrences go.  Texts are compared as UTF-8 bytes and matches never cross documents.  All rows
     and columns come back, with ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` added or replaced.
+    With ``whole_characters`` the rest of a character that a cut went through goes too, so ``kept`` is text again;
+    the counts leave those bytes out.
 
     ``key`` is an integer that numbers the rows; of rows with one key and one text the first stands for
     all.  A null text counts as empty.  Rows with a null key keep their text.
@@ -293,7 +298,11 @@ def remove_repeats(
         .join(copies.withColumn("copy", F.lit(True)), "doc", "full")
     )
     joined = rows.join(removed, "doc", "left")
-    cut = F.coalesce(F.pandas_udf(_without, "binary")(F.when(F.col("spans").isNotNull() & F.col("copy").isNull(), F.col("raw")), "spans"), "raw")
+
+    def without(raw: pd.Series, spans: pd.Series) -> pd.Series:
+        return _without(raw, spans, whole_characters)
+
+    cut = F.coalesce(F.pandas_udf(without, "binary")(F.when(F.col("spans").isNotNull() & F.col("copy").isNull(), F.col("raw")), "spans"), "raw")
     size = F.length("raw").cast("long")
     taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["begin"])
     return joined.select(
