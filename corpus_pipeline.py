@@ -41,12 +41,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take out passages of more than 50 words that occur earlier, and keep their first occurrence."""
-    kept = repeats.remove_repeats(docs, min_bytes=PASSAGE_BYTES)
-    cut = F.col("n_removed") > 0
-    text = F.pandas_udf(repeats.whole_characters, "string")(F.when(cut, F.col("kept")))
-    return kept.withColumn("text", F.when(cut, text).otherwise(F.col("text"))).withColumn(
-        "n_chars", F.length("text").cast("long")
-    ).select(*COLUMNS)
+    kept = repeats.remove_repeats(docs, min_bytes=PASSAGE_BYTES, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
+    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
