@@ -10,16 +10,18 @@ Plans:
   every bucket; each (year, bucket) cell is a task of its own.
 * Edges only need distinct (author, year) rows, so books are collapsed to those first;
   a prolific author such as ``Anonymous`` costs one row per year, not one per book.
-* Degrees come from one aggregate over both ends of every edge, with no join.
+* Degrees need no edges: they are counted in bitmaps of authors, one per year and window.  Where the edges are
+  at hand anyway, one aggregate over both ends of every edge gives them too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import year_in_range
 from quire.operators.catalogue import YEAR_HI, YEAR_LO
+from quire.session import stored
 
 DEFAULT_WINDOW = 5
 DEFAULT_SALTS = 8
@@ -96,6 +98,47 @@ def author_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def degrees_of_books(books: DataFrame, years: int = DEFAULT_WINDOW) -> DataFrame:
+    """The degrees of :func:`author_degrees`, counted without listing a single edge.
+
+    Each year gets a bitmap of the authors with a book in it, and each window the union of its years' bitmaps.  An
+    author's neighbours are the union of the windows of the author's years.  Authors with the same years share it, so it is
+    worked out once for every set of years.
+    """
+    x = check_window(years)
+    written = stored(_author_years(books))
+    spans = written.groupBy("author").agg(F.sort_array(F.collect_set("release_year")).alias("years"))
+    # Numbers for the authors: about 16,384 names share a block of 65,536, so the bitmaps are half to quarter full.
+    blocks = F.ceil(spans.agg(F.count(F.lit(1))).scalar() / 16_384)
+    block = F.pmod(F.xxhash64("author"), blocks)
+    number = F.col("block") * 65_536 + F.row_number().over(Window.partitionBy("block").orderBy("author"))
+    numbered = stored(spans.withColumn("block", block).withColumn("number", number).drop("block"))
+
+    authors = numbered.select(F.explode("years").alias("year"), "number").groupBy(
+        "year", F.bitmap_bucket_number("number").alias("part")
+    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("authors"))
+    year = F.col("year")
+    windows = F.array(
+        F.struct(F.lit("out").alias("way"), F.sequence(year - x, year).alias("starts")),
+        F.struct(F.lit("in").alias("way"), F.sequence(year, year + x).alias("starts")),
+    )
+    within = stored(
+        authors.select("part", "authors", F.explode(windows).alias("w"))
+        .select("part", "authors", "w.way", F.explode("w.starts").alias("year"))
+        .groupBy("year", "way", "part").agg(F.bitmap_or_agg("authors").alias("authors"))
+    )
+    shared = stored(
+        numbered.select("years").distinct().select("years", F.explode("years").alias("year")).join(within, "year")
+        .groupBy("years", "way", "part").agg(F.bitmap_count(F.bitmap_or_agg("authors")).alias("n"))
+        .groupBy("years").agg(
+            # The author is in every window of its own years.
+            (F.sum(F.when(F.col("way") == "out", F.col("n"))) - 1).alias("out_degree"),
+            (F.sum(F.when(F.col("way") == "in", F.col("n"))) - 1).alias("in_degree"),
+        )
+    )
+    return numbered.join(shared, "years").where("out_degree + in_degree > 0").select("author", "out_degree", "in_degree")
+
+
 def most_influenced_authors(degrees: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` authors with the highest in-degree (then out-degree, then name)."""
     return degrees.orderBy(F.desc("in_degree"), F.desc("out_degree"), "author").limit(k)
@@ -106,9 +149,9 @@ def most_influential_authors(degrees: DataFrame, k: int = 5) -> DataFrame:
     return degrees.orderBy(F.desc("out_degree"), F.desc("in_degree"), "author").limit(k)
 
 
-def influence_summary(books: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row: author-book rows and distinct edges."""
-    edge_count = edges.agg(F.count(F.lit(1))).scalar()
+def influence_summary(books: DataFrame, degrees: DataFrame) -> DataFrame:
+    """One row: author-book rows and distinct edges, which is what the out-degrees sum to."""
+    edge_count = degrees.agg(F.coalesce(F.sum("out_degree"), F.lit(0))).scalar()
     return books.agg(F.count(F.lit(1)).alias("author_book_rows")).select(
         "author_book_rows", edge_count.alias("edge_count")
     )

@@ -84,19 +84,37 @@ def line_stats_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, lg_config_k: int = 18) -> DataFrame:
-    """Exact word total and an HLL sketch estimate of the distinct words, in one pass.
+# LogLog-Beta's correction for 2^14 buckets: factors of the number of empty buckets, then of the powers
+# 1 to 7 of the logarithm of that number plus one.
+BETA_EMPTY = -0.370393911
+BETA_POWERS = (0.070471823, 0.17393686, 0.16339839, -0.09237745, 0.03738027, -0.005384159, 0.00042419)
+BUCKET_BITS, PART_BITS = 14, 4
 
-    Words are dealt by hash to sixteen sketches (2^18 buckets by default, relative standard error about
-    0.2%).  The estimate of their union reads the buckets alone, so it depends on the set of words and not
-    on row order or partitioning.
+
+def approx_distinct_words(lines: DataFrame) -> DataFrame:
+    """Exact word total and an estimate of the distinct words, in one pass.
+
+    Words are dealt to sixteen parts of 2^14 buckets by some bits of their hash, and each bucket keeps the longest run
+    of zeros seen in the other bits, plus one.  Those maxima depend on the set of words alone, not on row order or
+    partitioning.  Each part's words are estimated from its buckets; the sum's relative standard error is about 0.2%.
     """
-    dealt = job_words(lines).groupBy(F.pmod(F.xxhash64("word"), F.lit(16)).alias("part")).agg(
-        F.count(F.lit(1)).alias("words"), F.hll_sketch_agg("word", lg_config_k).alias("sketch")
+    buckets, used = 1 << BUCKET_BITS, BUCKET_BITS + PART_BITS
+    name = F.xxhash64("word")
+    rest = F.shiftrightunsigned(name, used).bitwiseOR(F.lit(1 << (63 - used)))
+    part = F.shiftrightunsigned(name, BUCKET_BITS).bitwiseAND(F.lit((1 << PART_BITS) - 1)).alias("part")
+    kept = job_words(lines).groupBy(part, name.bitwiseAND(F.lit(buckets - 1)).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("words"), F.max(F.bit_count(rest.bitwiseXOR(rest - 1))).alias("run")
+    )
+    total = kept.groupBy("part").agg(
+        F.sum("words").alias("words"), (F.lit(buckets) - F.count(F.lit(1))).alias("empty"),
+        F.sum(F.pow(F.lit(2.0), -F.col("run"))).alias("filled"),
     )
-    return dealt.agg(
-        F.coalesce(F.sum("words"), F.lit(0)).alias("total_words"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("double").alias("distinct_words_estimate"),
+    log = F.ln(F.col("empty") + 1)
+    beta = sum((F.lit(factor) * F.pow(log, F.lit(power)) for power, factor in enumerate(BETA_POWERS, 1)), F.lit(BETA_EMPTY) * F.col("empty"))
+    scale = 0.7213 / (1 + 1.079 / buckets) * buckets
+    estimate = F.lit(scale) * (F.lit(buckets) - F.col("empty")) / (beta + F.col("empty") + F.col("filled"))
+    return total.agg(
+        F.coalesce(F.sum("words"), F.lit(0)).alias("total_words"), F.coalesce(F.sum(estimate), F.lit(0.0)).alias("distinct_words_estimate")
     )
 
 

@@ -23,7 +23,7 @@ def influence_edges(spark: SparkSession, tables_dir: str, years: int = inf.DEFAU
 
 
 def author_degrees(spark: SparkSession, tables_dir: str, years: int = inf.DEFAULT_WINDOW) -> DataFrame:
-    return inf.author_degrees(influence_edges(spark, tables_dir, years))
+    return inf.degrees_of_books(author_books(spark, tables_dir), years)
 
 
 def most_influenced_authors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -36,7 +36,7 @@ def most_influential_authors(spark: SparkSession, tables_dir: str, k: int = 5) -
 
 def influence_summary(spark: SparkSession, tables_dir: str, years: int = inf.DEFAULT_WINDOW) -> DataFrame:
     books = author_books(spark, tables_dir)
-    return inf.influence_summary(books, inf.influence_edges(books, years))
+    return inf.influence_summary(books, inf.degrees_of_books(books, years))
 
 
 def reciprocal_influence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

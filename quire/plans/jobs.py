@@ -72,7 +72,7 @@ def influence_report(
         "author_degrees": degrees,
         "most_influenced_authors": inf.most_influenced_authors(degrees, k),
         "most_influential_authors": inf.most_influential_authors(degrees, k),
-        "influence_summary": inf.influence_summary(books, edges),
+        "influence_summary": inf.influence_summary(books, degrees),
     }
 
 
@@ -100,7 +100,7 @@ def influence_graph_job(
         {
             "most_influenced_authors": inf.most_influenced_authors(degrees, k),
             "most_influential_authors": inf.most_influential_authors(degrees, k),
-            "influence_summary": inf.influence_summary(books, edges),
+            "influence_summary": inf.influence_summary(books, degrees),
         },
         root,
     )
@@ -136,7 +136,7 @@ def delivery_metadata(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
+def folder_versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
     """The ``version=<n>`` folders of a table, and whether each was written to its end."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     root = hadoop.Path(table_path)
@@ -149,7 +149,7 @@ def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
 
 
 def _latest_version(spark: SparkSession, table_path: str) -> int:
-    return max((version for version, complete in _versions(spark, table_path).items() if complete), default=0)
+    return max((version for version, complete in folder_versions(spark, table_path).items() if complete), default=0)
 
 
 def stored_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -177,7 +177,7 @@ def catalogue_upsert_batch(spark: SparkSession, table_path: str, deliveries: Dat
     """
     batch = delivery_metadata(deliveries)
     # A write that was stopped leaves a folder behind; its number is passed over.
-    version = max(_versions(spark, table_path), default=0)
+    version = max(folder_versions(spark, table_path), default=0)
     stored = stored_catalogue(spark, table_path)
     rows = batch if stored is None else batch.unionByName(stored)
     merged = landing.newest_per_key(rows, ["file_name"], list(UPSERT_COLUMNS))

@@ -74,3 +74,14 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str = "stored"):
+    """``df`` written once as a table in the checkpoint folder, and read back.
+
+    Used where several branches of a plan read one result: they read the columns they need, and Spark knows the table's
+    size when it plans their joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

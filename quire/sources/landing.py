@@ -196,6 +196,8 @@ FROM judged j LEFT JOIN corpus c ON j.file_id = c.file_id
 WHERE c.file_id IS NULL
 """
 
+INVALID_DELIVERIES_SQL = f"SELECT * FROM ({LANDING_QUARANTINE_SQL}) WHERE reason <> 'superseded'"
+
 FILE_VERSIONS_SQL = f"""
 WITH {CORPUS_CTE},
 books AS (

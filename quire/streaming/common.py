@@ -12,23 +12,35 @@ rewrites the same folder and the result neither loses nor double-counts a batch.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quire.sources.tables import table_path
+
 
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The table ``<tables_dir>/<name>.parquet``, a file or a folder of files, read as a stream of new files."""
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    return read_folder_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
+    """The table ``<tables_dir>/<name>.parquet``, a file or a folder of files, read as a stream of new files.
 
+    Streams follow folders, so a table that is one file is read as the only file of that name in its folder.
+    """
+    path = table_path(tables_dir, name)
+    table = spark.read.parquet(path)
+    if any(unquote(file).endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return read_folder_stream(spark, tables_dir, table.schema, max_files_per_trigger, f"{name}.parquet")
+    return read_folder_stream(spark, path, table.schema, max_files_per_trigger)
 
-def read_folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every Parquet file landing in ``folder``, read as a stream."""
-    reader = spark.readStream.schema(schema)
+
+def read_folder_stream(
+    spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, names: str = "*"
+) -> DataFrame:
+    """Every Parquet file landing in ``folder`` whose name matches the pattern ``names``, read as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

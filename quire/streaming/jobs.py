@@ -7,8 +7,8 @@ Stopping a query and starting it again with the same checkpoint and output folde
 continues exactly where it stopped.
 
 The functions named after each result (``streaming_word_count``, ``streaming_catalogue``,
-``streaming_books_per_year``, ``streaming_influence_edges``, ``arrivals_per_hour``) run a
-job to the end over a tables folder, reading the table file as a stream, with fresh
+``streaming_books_per_year``, ``streaming_influence_edges``, ``arrivals_per_hour``,
+``catalogue_quarantine_stream``) run a job to the end over a tables folder, reading the table file as a stream, with fresh
 checkpoint and output folders under the session's checkpoint folder.
 """
 
@@ -80,19 +80,29 @@ def start_catalogue(
         F.max_by(F.struct(*payload), F.struct(*VERSION_ORDER)).alias("_w")
     ).select("file_name", *[F.col(f"_w.{c}").alias(c) for c in payload])
     catalogue_query = start_epochs(newest, output_dir, checkpoint.rstrip("/") + "/catalogue", "update", available_now)
+    return catalogue_query, start_quarantine(deliveries, quarantine_dir, checkpoint.rstrip("/") + "/quarantine", available_now)
 
-    invalid = named.select(
+
+def start_quarantine(deliveries: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every delivery that can never be a book version, with the reason, through an exactly-once file sink."""
+    invalid = _named(deliveries).select(
         "file_id", "file_name", rejection_reason(F.col("file_name"), F.col("text")).alias("reason")
     ).where(F.col("reason").isNotNull())
-    side = (
-        invalid.writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", checkpoint.rstrip("/") + "/quarantine")
-        .outputMode("append")
-    )
+    side = invalid.writeStream.option("path", output_dir).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         side = side.trigger(availableNow=True)
-    return catalogue_query, side.start()
+    return side.start(format="parquet")
+
+
+def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema("file_id bigint, file_name string, reason string").parquet(output_dir)
+
+
+def catalogue_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid deliveries of the landing log, read as a stream to its end."""
+    out = scratch_path(spark, "stream-quarantine")
+    run_until_caught_up(start_quarantine(read_table_stream(spark, tables_dir, BOOK_FILES), out, scratch_path(spark, "stream-quarantine-ckpt")))
+    return read_quarantine(spark, out)
 
 
 def read_catalogue(spark: SparkSession, output_dir: str) -> DataFrame:

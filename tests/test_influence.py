@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import numpy as np
 import pytest
@@ -145,3 +146,14 @@ def test_graph_algorithms_on_a_hub_graph(spark):
     communities = graph.author_communities(df)
     assert communities.count() == len(nodes)
     assert set(itertools.chain.from_iterable(rows_of(communities.select("author")))) == set(nodes)
+
+
+@pytest.mark.parametrize("years", [0, 3])
+def test_degrees_without_edges_equal_those_of_the_edges(spark, years):
+    draw = random.Random(years)
+    rows = [(f"{i}.txt", f"writer {draw.randrange(80)}", 1500 + draw.choice([draw.randrange(60), 7])) for i in range(150)]
+    rows.append(("alone.txt", "alone", 1900))
+    books = spark.createDataFrame(rows, "file_name string, author string, release_year int")
+    found = oi.degrees_of_books(books, years)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, oi.author_degrees(oi.influence_edges(books, years)).collect()))
+    assert oi.degrees_of_books(books.limit(0), years).count() == 0

@@ -135,3 +135,19 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
 
     expected = sorted(map(tuple, word_count(spark, sf0001).collect()))
     assert expected and sorted(map(tuple, streaming_word_count(spark, str(tmp_path)).collect())) == expected
+
+
+def test_tables_stored_as_a_file_or_a_folder_stream_alike(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/text_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "text_lines.parquet"))
+    for tables in (sf0001, str(tmp_path)):
+        same(sj.streaming_word_count(spark, tables), ow.word_count(lines))
+
+
+def test_invalid_deliveries_are_set_aside_once(spark, tmp_path):
+    rows = deliveries(spark)
+    source, out, ckpt = str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for half in (0, 1):  # stopped and started again between two files
+        rows.where(F.col("file_id") % 2 == half).coalesce(1).write.mode("append").parquet(source)
+        run_until_caught_up(sj.start_quarantine(read_folder_stream(spark, source, rows.schema), out, ckpt))
+    same(sj.read_quarantine(spark, out), sl.landing_quarantine(rows).where("reason != 'superseded'"))
