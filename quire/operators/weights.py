@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quire.functions.text import clean_words, year_in_range
 from quire.operators.catalogue import YEAR_HI, YEAR_LO
+from quire.operators.skew import join_per_key
+from quire.session import stored
 
 
 def clean_tokens(corpus: DataFrame, mode: str = "documented") -> DataFrame:
@@ -47,12 +49,12 @@ def inverse_document_frequency(tf: DataFrame, n_books: DataFrame) -> DataFrame:
 
 
 def tfidf(tf: DataFrame, idf: DataFrame) -> DataFrame:
-    """TF-IDF weight of each word in each book, zero weights kept.
+    """TF-IDF weight of each word in each book, zero weights kept, beside the word's document frequency.
 
-    A sort-merge join on ``word``; adaptive execution splits a partition swollen by a word
-    found in nearly every book.
+    The rows of very common words stay in their tasks (see :func:`join_per_key`); both tables are read more than once.
     """
-    return tf.join(idf, "word").select("file_name", "word", (F.col("term_freq") * F.col("idf")).alias("tfidf"))
+    weight = F.col("term_freq") * F.col("idf")
+    return join_per_key(tf, idf, "word", "doc_freq").select("file_name", "word", weight.alias("tfidf"), "doc_freq")
 
 
 def document_norms(weights: DataFrame) -> DataFrame:
@@ -61,12 +63,20 @@ def document_norms(weights: DataFrame) -> DataFrame:
 
 
 def weights_of(corpus: DataFrame, mode: str = "documented") -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Term frequencies, IDF, TF-IDF weights and norms of a corpus, built lazily in one plan."""
-    tokens = clean_tokens(corpus, mode)
-    tf = term_frequency(tokens)
-    idf = inverse_document_frequency(tf, corpus_size(tokens))
-    w = tfidf(tf, idf)
-    return tf, idf, w, document_norms(w)
+    """Term frequencies, IDF, TF-IDF weights and norms of a corpus.
+
+    The books are read and cleaned once: their word counts, the IDF and the weights are written to the checkpoint folder, and
+    whatever follows reads those narrow tables.
+    """
+    # A book without words keeps one row without a word, so the books can be counted by their first places.
+    places = clean_tokens(corpus, mode).select("file_name", F.posexplode_outer("words").alias("place", "word"))
+    counted = stored(places.groupBy("file_name", "word").agg(
+        F.count("word").alias("term_freq"), F.min(F.coalesce("place", F.lit(0))).alias("place")
+    ))
+    tf = counted.where("word is not null").select("file_name", "word", "term_freq")
+    idf = stored(inverse_document_frequency(tf, counted.agg(F.count_if(F.col("place") == 0).alias("n_books"))))
+    weights = stored(tfidf(tf, idf))
+    return tf, idf, weights, document_norms(weights)
 
 
 def top_per_group(rows: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank") -> DataFrame:

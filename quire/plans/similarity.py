@@ -28,7 +28,7 @@ def inverse_document_frequency(spark: SparkSession, tables_dir: str, mode: str =
 
 
 def tfidf(spark: SparkSession, tables_dir: str, mode: str = "documented") -> DataFrame:
-    return wt.weights_of(corpus(spark, tables_dir), mode)[2]
+    return wt.weights_of(corpus(spark, tables_dir), mode)[2].drop("doc_freq")
 
 
 def document_norms(spark: SparkSession, tables_dir: str, mode: str = "documented") -> DataFrame:
@@ -58,16 +58,16 @@ def approx_book_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return wt.approx_book_length_quantiles(clean_tokens(spark, tables_dir))
 
 
-def pairwise_cosine(spark: SparkSession, tables_dir: str, mode: str = "documented", blocks: int = 4) -> DataFrame:
+def pairwise_cosine(spark: SparkSession, tables_dir: str, mode: str = "documented", cell_books: int = sim.CELL_BOOKS) -> DataFrame:
     _, _, weights, norms = wt.weights_of(corpus(spark, tables_dir), mode)
-    return sim.pairwise_cosine(weights, norms, blocks)
+    return sim.pairwise_cosine(weights, norms, cell_books)
 
 
 def similar_books(
     spark: SparkSession, tables_dir: str, target: str = "10.txt", k: int = sim.DEFAULT_K, mode: str = "documented"
 ) -> DataFrame:
-    tf, _, weights, norms = wt.weights_of(corpus(spark, tables_dir), mode)
-    return sim.similar_books(weights, norms, target, k, tf)
+    _, _, weights, norms = wt.weights_of(corpus(spark, tables_dir), mode)
+    return sim.similar_books(weights, norms, target, k)
 
 
 def similar_books_literal(spark: SparkSession, tables_dir: str, target: str = "10.txt", k: int = sim.DEFAULT_K) -> DataFrame:
@@ -86,7 +86,8 @@ def nearest_neighbours_all(spark: SparkSession, tables_dir: str, k: int = sim.DE
 
 
 def near_duplicate_books(spark: SparkSession, tables_dir: str, threshold: float = 0.95) -> DataFrame:
-    return sim.near_duplicate_books(pairwise_cosine(spark, tables_dir), threshold)
+    _, _, weights, norms = wt.weights_of(corpus(spark, tables_dir))
+    return sim.near_duplicate_books(weights, norms, threshold)
 
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,12 +98,5 @@ def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_books_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     books = corpus(spark, tables_dir)
     validated = sim.request_validation(read_table(spark, tables_dir, SIMILAR_REQUESTS), books.select("file_name"))
-    tf, _, weights, norms = wt.weights_of(books)
-    return sim.similar_books_for_requests(validated, weights, norms, tf)
-
-
-def catalogue_with_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue fields beside each book's documented-mode word list."""
-    books = corpus(spark, tables_dir)
-    return cat.book_metadata(books).join(wt.clean_tokens(books), "file_name")
-
+    _, _, weights, norms = wt.weights_of(books)
+    return sim.similar_books_for_requests(validated, weights, norms)

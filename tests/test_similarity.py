@@ -64,9 +64,27 @@ def test_hand_computed_weights_and_cosines(spark):
     assert pairs[("10.txt", "4.txt")] is None and pairs[("3.txt", "4.txt")] is None
 
 
-@pytest.mark.parametrize("blocks", [1, 3, 7])
-def test_salting_does_not_change_pairs(spark, sf001, blocks):
-    assert_same_rows(ps.pairwise_cosine(spark, sf001, blocks=blocks), osim.PAIRWISE_COSINE_SQL, sf001)
+@pytest.mark.parametrize("cell_books", [1, 7, 20])
+def test_small_cells_do_not_change_pairs(spark, sf001, cell_books):
+    assert_same_rows(ps.pairwise_cosine(spark, sf001, cell_books=cell_books), osim.PAIRWISE_COSINE_SQL, sf001)
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.7])
+def test_leading_words_lose_no_near_duplicates(spark, sf001, threshold):
+    _, _, w, norms = ow.weights_of(ps.corpus(spark, sf001))
+    due = osim.pairwise_cosine(w, norms).where(F.round("cosine_similarity", 6) >= threshold)
+    found = osim.near_duplicate_books(w, norms, threshold, cell_books=5)
+    assert sorted(rows_of(found)) == sorted(rows_of(due)) and due.count() > 0
+
+
+def test_words_in_every_book_lead_to_no_pairs(spark):
+    _, _, w, _ = ow.weights_of(small_corpus(spark))
+    assert "common" not in {r.word for r in osim.leading_words(w, 0.1).collect()}
+
+
+def test_books_are_read_once(spark, sf001):
+    plan = ps.similar_books(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "book_files" not in plan
 
 
 def test_single_target_equals_all_pairs_ranked(spark, sf001):
