@@ -95,9 +95,9 @@ def wordcount_job(
 
 
 def word_count_export(
-    spark: SparkSession, tables_dir: str, output_path: str | None = None, single_file: bool = True
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Write the word counts as tab-separated text (one sorted file by default) and read them back."""
+    """Write the word counts as tab-separated text (many files, or one sorted file) and read them back."""
     out = output_path or scratch_path(spark, "word-count-export")
     files.write_word_counts(word_count(spark, tables_dir), out, single_file)
     return files.read_word_counts(spark, out)

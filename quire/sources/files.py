@@ -61,12 +61,9 @@ def format_word_counts(counts: DataFrame) -> DataFrame:
 def write_word_counts(counts: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``word<TAB>count`` lines; fails, writing nothing, if ``path`` already exists.
 
-    With ``single_file`` the counts are range-sorted by word and coalesced into one
-    partition, which keeps the global order in the single file written.
+    With ``single_file`` all counts go to one task, which sorts them by word as it writes.
     """
-    lines = counts
-    if single_file:
-        lines = counts.orderBy("word").coalesce(1)
+    lines = counts.repartition(1).sortWithinPartitions("word") if single_file else counts
     format_word_counts(lines).write.mode("errorifexists").text(path)
 
 
