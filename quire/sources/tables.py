@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 BOOK_FILES = "book_files"
 TEXT_LINES = "text_lines"
 SIMILAR_REQUESTS = "similar_requests"
+SIGNED_BOOKS = "signed_books"
 
 
 def table_path(tables_dir: str, name: str) -> str:

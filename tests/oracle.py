@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("book_files", "text_lines", "similar_requests")
+TABLES = ("book_files", "text_lines", "similar_requests", "signed_books")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

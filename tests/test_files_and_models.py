@@ -12,6 +12,8 @@ from quire.operators import catalogue as oc
 from quire.operators import learn, sketches
 from quire.operators import weights as ow
 from quire.plans import catalogue as pc
+from quire.plans import learn as pl
+from quire.plans import similarity as ps
 from quire.sources import files
 
 
@@ -88,24 +90,11 @@ def test_language_identification_quality(spark, data_root):
     assert predicted.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count() == 0
 
 
-def test_author_attribution_fits_known_authors_and_scores_held_out_books(spark, data_root):
+def test_sketches_find_the_similar_books(spark, data_root):
     d = str(data_root / "sf0.1")
-    corpus = pc.corpus(spark, d)
-    catalogue = oc.book_metadata(corpus)
-    tokens = ow.clean_tokens(corpus)
-    held_out = F.pmod(F.xxhash64("file_name"), F.lit(5)) == 0
-    known = catalogue.where(F.col("author").isNotNull())
-    hidden = known.withColumn("author", F.when(held_out, F.lit(None)).otherwise(F.col("author")))
-    predicted = learn.author_attribution(tokens, hidden)
-    truth = known.where(held_out).select("file_name", "author")
-    scored = predicted.join(truth, "file_name")
-    assert scored.count() == truth.join(tokens, "file_name").count()
-    accuracy = scored.agg(F.avg((F.col("predicted_author") == F.col("author")).cast("double"))).first()[0]
-    authors = hidden.where(F.col("author").isNotNull()).select("author").distinct().count()
-    assert accuracy >= 1.0 / authors
-    # Every book without an author in the header gets exactly one prediction.
-    missing = catalogue.where(F.col("author").isNull()).join(tokens, "file_name").count()
-    assert learn.author_attribution(tokens, catalogue).count() == missing
+    due = {(r.request_id, r.similar_book) for r in ps.similar_books_for_requests(spark, d).where("cosine_similarity > 0").collect()}
+    found = {(r.request_id, r.similar_book) for r in pl.approx_similar_books(spark, d).collect()}
+    assert len(found & due) >= 0.9 * len(due) > 0
 
 
 def test_unsupervised_models_cover_every_book(spark, sf001):
