@@ -1,9 +1,9 @@
-"""Whole jobs: read the landing log, compute a family of results, optionally write them.
+"""Whole jobs: read the landing log, compute a family of results, write them.
 
-Each job returns its main result as a DataFrame.  With ``output_dir`` the job writes the
-main result first, reads it back and derives every side output from that written table,
-so the side outputs share one computation and a restarted job reuses nothing stale.
-Writes go to fresh folders and fail rather than overwrite.
+Each job returns its main result as a DataFrame.  It writes that result first, reads it back
+and derives every side output from that written table, so the side outputs share one computation and a
+restarted job reuses nothing stale.  Writes go to ``output_dir``, or to a new folder under the checkpoint folder, and fail
+rather than overwrite.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import release_year
 from quire.operators import catalogue as cat
 from quire.operators import influence as inf
+from quire.session import scratch_path
 from quire.sources import landing
 from quire.sources.tables import BOOK_FILES, read_table
 
@@ -43,9 +44,8 @@ def catalogue_report(
 def catalogue_report_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, lo: int = cat.YEAR_LO, hi: int = cat.YEAR_HI
 ) -> DataFrame:
-    """Catalogue job: returns the catalogue; with ``output_dir`` also writes every report."""
-    if output_dir is None:
-        return catalogue_report(spark, tables_dir, lo, hi)["catalogue"]
+    """Catalogue job: write the catalogue and every report derived from it, and return the catalogue."""
+    output_dir = output_dir or scratch_path(spark, "catalogue-report")
     first = catalogue_report(spark, tables_dir, lo, hi)
     path = f"{output_dir.rstrip('/')}/catalogue"
     first["catalogue"].write.mode("errorifexists").parquet(path)
@@ -79,15 +79,12 @@ def influence_report(
 def influence_graph_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, years: int = inf.DEFAULT_WINDOW, k: int = 5
 ) -> DataFrame:
-    """Influence job: returns author degrees; with ``output_dir`` writes edges and rankings too.
+    """Influence job: write author books, edges, degrees, rankings and totals, and return the degrees.
 
-    With an output folder, the edge list is written once and degrees, rankings and
-    totals are computed from the written edges.
+    The edge list is written once; degrees, rankings and totals are computed from the written edges.
     """
     report = influence_report(spark, tables_dir, years, k)
-    if output_dir is None:
-        return report["author_degrees"]
-    root = output_dir.rstrip("/")
+    root = (output_dir or scratch_path(spark, "influence")).rstrip("/")
     report["author_books"].write.mode("errorifexists").parquet(f"{root}/author_books")
     report["influence_edges"].write.mode("errorifexists").parquet(f"{root}/influence_edges")
     books = spark.read.parquet(f"{root}/author_books")
@@ -108,20 +105,18 @@ def influence_graph_job(
 
 
 def landing_ingest_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate every delivery, quarantine the rest with a reason, publish the corpus.
+    """Validate every delivery, set the others aside with a reason, publish the corpus, and return it.
 
-    The published table and the quarantine are pure functions of all landed rows, so a
-    re-run over the same or a grown log, or a restart after a stop, yields the table one
-    run over all rows gives.  Outputs are overwritten as a whole on each run.
+    The published table and the quarantine are pure functions of all landed rows, so a re-run over the same or a
+    grown log, or a restart after a stop, yields the table one run over all rows gives.  Each run writes new
+    ``version=<n>`` folders under ``quarantine`` and ``published``, so readers keep a whole table meanwhile.
     """
+    root = (output_dir or scratch_path(spark, "ingest")).rstrip("/")
     files = read_table(spark, tables_dir, BOOK_FILES)
-    published = landing.corpus_scan(files)
-    if output_dir is None:
-        return published
-    root = output_dir.rstrip("/")
-    landing.landing_quarantine(files).write.mode("overwrite").parquet(f"{root}/quarantine")
-    published.write.mode("overwrite").parquet(f"{root}/published")
-    return spark.read.parquet(f"{root}/published")
+    version = max([0, *folder_versions(spark, f"{root}/quarantine"), *folder_versions(spark, f"{root}/published")]) + 1
+    landing.landing_quarantine(files).write.parquet(f"{root}/quarantine/version={version}")
+    landing.corpus_scan(files).write.parquet(f"{root}/published/version={version}")
+    return newest_table(spark, f"{root}/published")
 
 
 UPSERT_COLUMNS = ("title", "author", "language", "encoding", "release_year", "file_id", "modified_at", "received_at")
@@ -152,6 +147,11 @@ def _latest_version(spark: SparkSession, table_path: str) -> int:
     return max((version for version, complete in folder_versions(spark, table_path).items() if complete), default=0)
 
 
+def newest_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest finished version of a table kept as ``version=<n>`` folders."""
+    return spark.read.parquet(f"{table_path.rstrip('/')}/version={_latest_version(spark, table_path)}")
+
+
 def stored_catalogue(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest version of a catalogue table kept as ``version=<n>`` folders, or None."""
     latest = _latest_version(spark, table_path)
@@ -193,8 +193,6 @@ def catalogue_upsert(
     Batches follow ``received_at`` in steps of ``batch_months``; the final table equals the
     catalogue of the whole log whatever the batching.
     """
-    from quire.session import scratch_path
-
     path = table_path or scratch_path(spark, "catalogue-upsert")
     files = read_table(spark, tables_dir, BOOK_FILES)
     period = F.floor((F.year("received_at") * 12 + F.month("received_at") - 1) / F.lit(max(1, batch_months)))

@@ -8,6 +8,7 @@ from quire.operators import catalogue as cat
 from quire.operators import similarity as sim
 from quire.operators import weights as wt
 from quire.plans.catalogue import corpus
+from quire.session import scratch_path, stored
 from quire.sources.tables import SIMILAR_REQUESTS, read_table
 
 
@@ -95,8 +96,14 @@ def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sim.request_validation(requests, corpus(spark, tables_dir).select("file_name"))
 
 
-def similar_books_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def similar_books_for_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer every valid request, and write the others with their reason to ``rejected`` in ``output_dir``.
+
+    Without a folder they go to a new one under the checkpoint folder.
+    """
+    root = (output_dir or scratch_path(spark, "requests")).rstrip("/")
     books = corpus(spark, tables_dir)
-    validated = sim.request_validation(read_table(spark, tables_dir, SIMILAR_REQUESTS), books.select("file_name"))
+    validated = stored(sim.request_validation(read_table(spark, tables_dir, SIMILAR_REQUESTS), books.select("file_name")))
+    validated.where("status != 'ok'").write.mode("errorifexists").parquet(f"{root}/rejected")
     _, _, weights, norms = wt.weights_of(books)
     return sim.similar_books_for_requests(validated, weights, norms)

@@ -104,7 +104,8 @@ def test_landing_ingest_job_is_rerunnable(spark, sf001, tmp_path):
     first = rows_of(jobs.landing_ingest_job(spark, sf001, out))
     second = rows_of(jobs.landing_ingest_job(spark, sf001, out))
     assert sorted(map(repr, first)) == sorted(map(repr, second))
-    assert_same_rows(spark.read.parquet(f"{out}/published"), sl.CORPUS_SQL, sf001)
+    assert_same_rows(jobs.newest_table(spark, f"{out}/published"), sl.CORPUS_SQL, sf001)
+    assert_same_rows(jobs.newest_table(spark, f"{out}/quarantine"), sl.LANDING_QUARANTINE_SQL, sf001)
 
 
 def test_upsert_passes_over_stopped_writes_and_empty_batches(spark, sf0001, tmp_path):

@@ -27,7 +27,7 @@ def test_wordcount_job_from_the_command_line(spark, sf001, tmp_path):
     [
         ("catalogue", "books_per_year", oc.BOOKS_PER_YEAR_SQL),
         ("influence", "author_degrees", oi.AUTHOR_DEGREES_SQL),
-        ("ingest", "published", sl.CORPUS_SQL),
+        ("ingest", "published/version=1", sl.CORPUS_SQL),
     ],
 )
 def test_report_jobs_from_the_command_line(spark, sf001, tmp_path, job, table, sql):

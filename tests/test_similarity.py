@@ -122,3 +122,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001, query):
     # final limits) or, when rows already sit partitioned by the group, limits in place.
     assert "WindowGroupLimit" in plan
     assert plan.count("WindowGroupLimit") >= 2 or "Partial" not in plan.split("WindowGroupLimit")[1].split("\n")[0]
+
+
+def test_rejected_requests_are_set_aside_with_their_reason(spark, sf001, tmp_path):
+    ps.similar_books_for_requests(spark, sf001, str(tmp_path))
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert rows_of(rejected.orderBy("request_id")) == rows_of(ps.request_validation(spark, sf001).where("status != 'ok'").orderBy("request_id"))
