@@ -157,3 +157,24 @@ def test_degrees_without_edges_equal_those_of_the_edges(spark, years):
     found = oi.degrees_of_books(books, years)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, oi.author_degrees(oi.influence_edges(books, years)).collect()))
     assert oi.degrees_of_books(books.limit(0), years).count() == 0
+
+
+def test_communities_settle_where_majorities_do(spark):
+    draw = random.Random(6)
+    groups = [[f"{letter}{i}" for i in range(7)] for letter in "abc"]
+    edges = {(x, y) for group in groups for x in group for y in group if x < y and draw.random() < 0.8}
+    edges |= {("a0", "b0"), ("b1", "c1"), ("left", "right")}  # the last two swap their labels for ever
+    found = {r.author: (r.community, r.size) for r in graph.author_communities(spark.createDataFrame(sorted(edges), "author1 string, author2 string")).collect()}
+
+    near = {}
+    for x, y in edges:
+        near.setdefault(x, set()).add(y)
+        near.setdefault(y, set()).add(x)
+    states = [{name: name for name in near}]
+    while len(states) < 3 or states[-1] not in states[-3:-1]:
+        votes = {name: [states[-1][other] for other in near[name]] for name in near}
+        states.append({name: min(set(v), key=lambda label: (-v.count(label), label)) for name, v in votes.items()})
+    settled = {name: min(states[-1][name], states[-2][name]) for name in near}
+    sizes = {label: list(settled.values()).count(label) for label in settled.values()}
+    assert found == {name: (label, sizes[label]) for name, label in settled.items()}
+    assert found["left"] == found["right"] == ("left", 2)
