@@ -56,40 +56,20 @@ def catalogue_report_job(
     return written
 
 
-def influence_report(
-    spark: SparkSession, tables_dir: str, years: int = inf.DEFAULT_WINDOW, k: int = 5,
-    lo: int = cat.YEAR_LO, hi: int = cat.YEAR_HI,
-) -> dict[str, DataFrame]:
-    """Author books, edges, degrees, both top-k lists and the totals, as lazy DataFrames."""
-    inf.check_window(years)
-    catalogue = cat.book_metadata_of_deliveries(read_table(spark, tables_dir, BOOK_FILES))
-    books = inf.author_books(catalogue, lo, hi)
-    edges = inf.influence_edges(books, years)
-    degrees = inf.author_degrees(edges)
-    return {
-        "author_books": books,
-        "influence_edges": edges,
-        "author_degrees": degrees,
-        "most_influenced_authors": inf.most_influenced_authors(degrees, k),
-        "most_influential_authors": inf.most_influential_authors(degrees, k),
-        "influence_summary": inf.influence_summary(books, degrees),
-    }
-
-
 def influence_graph_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, years: int = inf.DEFAULT_WINDOW, k: int = 5
 ) -> DataFrame:
     """Influence job: write author books, edges, degrees, rankings and totals, and return the degrees.
 
-    The edge list is written once; degrees, rankings and totals are computed from the written edges.
+    Degrees are counted from the written author books, and rankings and totals from the degrees.
     """
-    report = influence_report(spark, tables_dir, years, k)
+    inf.check_window(years)
     root = (output_dir or scratch_path(spark, "influence")).rstrip("/")
-    report["author_books"].write.mode("errorifexists").parquet(f"{root}/author_books")
-    report["influence_edges"].write.mode("errorifexists").parquet(f"{root}/influence_edges")
+    catalogue = cat.book_metadata_of_deliveries(read_table(spark, tables_dir, BOOK_FILES))
+    inf.author_books(catalogue).write.mode("errorifexists").parquet(f"{root}/author_books")
     books = spark.read.parquet(f"{root}/author_books")
-    edges = spark.read.parquet(f"{root}/influence_edges")
-    degrees = inf.author_degrees(edges)
+    inf.influence_edges(books, years).write.mode("errorifexists").parquet(f"{root}/influence_edges")
+    degrees = inf.degrees_of_books(books, years)
     degrees.write.mode("errorifexists").parquet(f"{root}/author_degrees")
     degrees = spark.read.parquet(f"{root}/author_degrees")
     _write_all(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, rows_of
 from quire.operators import graph
 from quire.operators import influence as oi
+from quire.operators.author_links import AuthorLinks
 from quire.plans import influence as pi
 from quire.plans import jobs
 
@@ -178,3 +179,34 @@ def test_communities_settle_where_majorities_do(spark):
     sizes = {label: list(settled.values()).count(label) for label in settled.values()}
     assert found == {name: (label, sizes[label]) for name, label in settled.items()}
     assert found["left"] == found["right"] == ("left", 2)
+
+
+def many_authors(spark, seed, authors=60):
+    draw = random.Random(seed)
+    rows = [(f"{i}.txt", f"writer {draw.randrange(authors)}", draw.choice([1700, 1850, 1990]) + draw.randrange(12)) for i in range(110)]
+    rows += [("alone.txt", "alone", 1600), ("gone.txt", "gone", 1650), ("late.txt", "late", 1655)]
+    return spark.createDataFrame(rows, "file_name string, author string, release_year int")
+
+
+@pytest.mark.parametrize("years", [0, 5])
+def test_blocks_of_authors_give_every_edge_once(spark, years):
+    books = many_authors(spark, years)
+    links = AuthorLinks(books, {"out": (0, years)}, block_authors=7)
+    found = rows_of(links.pairs(["out"]).where(links.linked("out")).select("author1", "author2"))
+    expected = set(rows_of(oi.influence_book_pairs(books, years).select("author1", "author2")))
+    assert len(found) == len(set(found)) and set(found) == expected
+    assert sorted(rows_of(oi.influence_edges(books, years))) == sorted(expected)
+
+
+@pytest.mark.parametrize("of_books, of_edges", [
+    (oi.pagerank_of_books, graph.author_pagerank),
+    (oi.communities_of_books, graph.author_communities),
+    (lambda books: graph.influence_components(oi.connecting_edges(books)), graph.influence_components),
+    (oi.reciprocal_pairs_of_books, oi.reciprocal_influence_pairs),
+    (oi.two_hop_reach, graph.two_hop_reach),
+], ids=["pagerank", "communities", "components", "reciprocal", "two_hops"])
+def test_graph_results_without_stored_edges(spark, of_books, of_edges):
+    books = many_authors(spark, 3)
+    found, expected = sorted(rows_of(of_books(books))), sorted(rows_of(of_edges(oi.influence_edges(books))))
+    assert [row[:1] for row in found] == [row[:1] for row in expected]
+    assert all(x == pytest.approx(y, rel=1e-6) if isinstance(y, float) else x == y for a, b in zip(found, expected) for x, y in zip(a, b))
