@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from math import exp
+from time import process_time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -114,3 +115,21 @@ def test_segmentations_are_distinct_and_drawn_by_probability():
         assert abs(count / 3000 - chance[ids]) < 0.04 and abs(weight[ids] / 3000 - chance[ids]) < 0.04
     for text in ("a▁b  c\n é日本 ", "", " "):
         assert all(pieces.decode(ids) == text for ids, _, _ in segmentations.sample_segmentations(text, 3, 1, pieces))
+
+
+def test_segmentations_do_not_depend_on_the_texts_beside_them():
+    pieces = segmentations.lattice(segmentations.default_model())
+    # Made up: short texts, letters that only bytes can write, and many long texts, which took a minute when drawn letter by letter.
+    texts = ["the a", "", "\n", "é日本\U0001f9ff x", "a▁b", *(" ".join(f"word{i * j}" for j in range(2_000)) for i in range(300))]
+    seeds = np.arange(len(texts), dtype=np.uint64)
+    started, drawn = process_time(), defaultdict(list)
+    for among, ids, begin, chance, _ in segmentations.sample_batch(texts, 4, seeds, pieces):
+        for text, part, p in zip(among, np.split(ids, begin[1:]), chance):
+            drawn[text].append((part.tolist(), p))
+    assert process_time() - started < 20
+    for i in [0, 1, 2, 3, 4, 5, 299]:
+        alone = list(segmentations.sample_segmentations(texts[i], 4, i, pieces))
+        assert [ids for ids, _, _ in alone] == [ids for ids, _ in drawn[i]]
+        assert np.allclose([p for _, p, _ in alone], [p for _, p in drawn[i]])
+        assert len({tuple(ids) for ids, _ in drawn[i]}) == len(alone) and all(pieces.decode(ids) == texts[i] for ids, _ in drawn[i])
+    assert [len(drawn[i]) for i in (0, 1, 2)] == [4, 1, 1]
