@@ -128,3 +128,15 @@ def test_rejected_requests_are_set_aside_with_their_reason(spark, sf001, tmp_pat
     ps.similar_books_for_requests(spark, sf001, str(tmp_path))
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert rows_of(rejected.orderBy("request_id")) == rows_of(ps.request_validation(spark, sf001).where("status != 'ok'").orderBy("request_id"))
+
+
+def test_books_that_share_rare_words_alone_are_not_compared(spark):
+    # Made up: 200 books of words of their own that all share one word, rarer than any other by far, and one edited copy.
+    own = [(f"{i:03}.txt", f"w{i}x{j}", 1.0, 2) for i in range(200) for j in range(50)]
+    shared = [(f"{i:03}.txt", "shared", 3.0, 1) for i in range(200)]
+    copy = [("copy.txt", word, weight, books) for name, word, weight, books in own + shared if name == "007.txt"][1:]
+    weights = spark.createDataFrame(own + shared + copy, "file_name string, word string, tfidf double, doc_freq long")
+    possible = [tuple(r) for r in osim.possible_pairs(weights, 0.95, cell_books=60).collect()]
+    assert ("007.txt", "copy.txt") in possible and len(possible) == len(set(possible)) < 20
+    found = osim.near_duplicate_books(weights, ow.document_norms(weights)).collect()
+    assert [(r.book1, r.book2) for r in found] == [("007.txt", "copy.txt")]
