@@ -11,6 +11,7 @@ from oracle import assert_same_rows, rows_of
 from quire.operators import similarity as osim
 from quire.operators import weights as ow
 from quire.plans import similarity as ps
+from quire.session import stored
 
 CASES = [
     (ps.clean_tokens, ow.CLEAN_TOKENS_SQL),
@@ -140,3 +141,15 @@ def test_books_that_share_rare_words_alone_are_not_compared(spark):
     assert ("007.txt", "copy.txt") in possible and len(possible) == len(set(possible)) < 20
     found = osim.near_duplicate_books(weights, ow.document_norms(weights)).collect()
     assert [(r.book1, r.book2) for r in found] == [("007.txt", "copy.txt")]
+
+
+def test_only_possible_copies_are_read_in_full(spark):
+    words = {"a.txt": "one two three", "b.txt": "one two three", "c.txt": "four five six", "d.txt": "seven eight nine"}
+    weights = stored(spark.createDataFrame(
+        [(name, word, 1.0, 2 if name < "c" else 1) for name, text in words.items() for word in text.split()],
+        "file_name string, word string, tfidf double, doc_freq bigint",
+    ))
+    found = osim.near_duplicate_books(weights, stored(ow.document_norms(weights)))
+    assert [tuple(r)[:2] for r in found.collect()] == [("a.txt", "b.txt")]
+    read = [spark.read.parquet(file) for file in found.inputFiles()]
+    assert {r.file_name for table in read if "tfidf" in table.columns for r in table.collect()} == {"a.txt", "b.txt"}
