@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from quire.functions.text import year_in_range
 from quire.operators.catalogue import YEAR_HI, YEAR_LO
 from quire.operators.influence import check_window
-from quire.operators.similarity import CELL_BOOKS
 from quire.operators.weights import clean_tokens_cte, clean_words, top_per_group, weights_of
 from quire.session import stored
 from quire.sources.landing import CORPUS_CTE
 
 
+# A common word's books are dealt to blocks of about this many.
+CELL_BOOKS = 1_000
+
+
 def textual_influence(signed_books: DataFrame, years: int = 5, k: int = 5, cell_books: int = CELL_BOOKS) -> DataFrame:
     """For each author the ``k`` authors whose books of the last ``years`` years the author's own resemble most.
 

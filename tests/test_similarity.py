@@ -153,3 +153,8 @@ def test_only_possible_copies_are_read_in_full(spark):
     assert [tuple(r)[:2] for r in found.collect()] == [("a.txt", "b.txt")]
     read = [spark.read.parquet(file) for file in found.inputFiles()]
     assert {r.file_name for table in read if "tfidf" in table.columns for r in table.collect()} == {"a.txt", "b.txt"}
+
+
+@pytest.mark.parametrize("query", [ps.pairwise_cosine])
+def test_no_row_is_shuffled_for_a_word_of_two_books(spark, sf001, query):
+    assert "word#" not in query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
