@@ -155,6 +155,6 @@ def test_only_possible_copies_are_read_in_full(spark):
     assert {r.file_name for table in read if "tfidf" in table.columns for r in table.collect()} == {"a.txt", "b.txt"}
 
 
-@pytest.mark.parametrize("query", [ps.pairwise_cosine, ps.nearest_neighbours_all])
+@pytest.mark.parametrize("query", [ps.pairwise_cosine, ps.nearest_neighbours_all, ps.similar_books_for_requests])
 def test_no_row_is_shuffled_for_a_word_of_two_books(spark, sf001, query):
     assert "word#" not in query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
