@@ -8,11 +8,14 @@ a cell of their own, so the work spreads over the cluster and no task holds more
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import ceil
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.session import stored
@@ -74,3 +77,52 @@ class AuthorLinks:
         tasks = min(self._blocks**2, 2_000)
         left, right = left.repartition(tasks, "b1", "b2"), right.repartition(tasks, "b1", "b2")
         return left.hint("merge").join(right, ["b1", "b2"]).where("author1 != author2").drop("b1", "b2")
+
+    def sums(self, name: str) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds up for every author what the authors pass on whom ``name`` links to them.
+
+        It gets ``author, share`` and returns ``author, inc``.  Who is linked is worked out once, and kept as a bit for each two
+        authors, one row per cell.
+        """
+        words = self._words
+
+        @F.pandas_udf("binary")
+        def link_bits(reach: pd.Series, own: pd.Series, same: pd.Series) -> pd.Series:
+            cells = []
+            for r, o, diagonal in zip(reach, own, same):
+                linked = ((r.reshape(-1, 1, words) & o.reshape(1, -1, words)) != 0).any(axis=2)
+                if diagonal:
+                    np.fill_diagonal(linked, False)
+                cells.append(np.packbits(linked, axis=1).tobytes())
+            return pd.Series(cells)
+
+        @F.pandas_udf("array<double>")
+        def received(bits: pd.Series, authors: pd.Series, shares: pd.Series) -> pd.Series:
+            cells = []
+            for cell, count, given in zip(bits, authors, shares):
+                rows = np.frombuffer(cell, np.uint8).reshape(len(given), -1)
+                cells.append(given @ np.unpackbits(rows, axis=1, count=count))
+            return pd.Series(cells)
+
+        def by_block(rows: DataFrame, **columns: Column) -> DataFrame:
+            held = rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", *(c.alias(k) for k, c in columns.items())))).alias("held"))
+            return held.select("block", *(F.col(f"held.{k}").alias(k) for k in columns))
+
+        block = F.pmod(F.xxhash64("author"), F.lit(self._blocks)).cast("int")
+        place = F.row_number().over(Window.partitionBy("block").orderBy("author")) - 1
+        placed = stored(self.authors.withColumn("block", block).withColumn("place", place))
+        blocks = stored(by_block(placed, reach=F.array(*self.bits(name)), own=F.array(*self.bits("own"))))
+        left = blocks.select(F.col("block").alias("b1"), F.flatten("reach").alias("reach"), F.explode(F.sequence(F.lit(0), F.lit(self._blocks - 1))).alias("b2"))
+        right = blocks.select(F.col("block").alias("b2"), F.flatten("own").alias("own"), F.size("own").alias("authors"))
+        met = left.join(right, "b2").repartition(min(self._blocks**2, 2_000), "b1", "b2")
+        cells = stored(met.select("b1", "b2", "authors", link_bits("reach", "own", F.col("b1") == F.col("b2")).alias("bits")))
+
+        def incoming(shares: DataFrame) -> DataFrame:
+            given = by_block(placed.select("author", "block", "place").join(shares, "author", "left"), share=F.coalesce("share", F.lit(0.0)))
+            got = cells.join(given.withColumnRenamed("block", "b1"), "b1").select(
+                F.col("b2").alias("block"), F.posexplode(received("bits", "authors", "share")).alias("place", "inc")
+            )
+            summed = got.groupBy("block", "place").agg(F.sum("inc").alias("inc"))
+            return placed.select("author", "block", "place").join(summed, ["block", "place"]).select("author", "inc")
+
+        return incoming

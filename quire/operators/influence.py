@@ -160,15 +160,10 @@ def two_hop_reach(books: DataFrame, years: int = DEFAULT_WINDOW) -> DataFrame:
 
 
 def pagerank_of_books(books: DataFrame, years: int = DEFAULT_WINDOW, damping: float = 0.85) -> DataFrame:
-    """PageRank over the influence edges, which are found anew in each step instead of being stored."""
+    """PageRank over the influence edges, which are kept as bits instead of rows."""
     x = check_window(years)
     links = AuthorLinks(books, {"out": (0, x), "in": (-x, 0)})
-
-    def incoming(shares: DataFrame) -> DataFrame:
-        pairs = links.pairs(["out"], links.authors.join(shares, "author")).where(links.linked("out"))
-        return pairs.groupBy(F.col("author2").alias("author")).agg(F.sum("share").alias("inc"))
-
-    return graph.pagerank(_degrees(links).select("author", F.col("out_degree").alias("out")), incoming, damping)
+    return graph.pagerank(_degrees(links).select("author", F.col("out_degree").alias("out")), links.sums("out"), damping)
 
 
 def communities_of_books(books: DataFrame, years: int = DEFAULT_WINDOW) -> DataFrame:

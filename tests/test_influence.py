@@ -211,3 +211,15 @@ def test_graph_results_without_stored_edges(spark, of_books, of_edges):
     found, expected = sorted(rows_of(of_books(books))), sorted(rows_of(of_edges(stored(oi.influence_edges(books)))))
     assert [row[:1] for row in found] == [row[:1] for row in expected]
     assert all(x == pytest.approx(y, rel=1e-6) if isinstance(y, float) else x == y for a, b in zip(found, expected) for x, y in zip(a, b))
+
+
+def test_sums_over_linked_authors_with_small_blocks(spark):
+    years = {f"author {i}": {1800 + i * 7 % 90, 1803 + i * i % 95} for i in range(11)}
+    books = spark.createDataFrame([(a, y) for a, held in years.items() for y in held], "author string, release_year int")
+    shares = {a: float(i + 1) for i, a in enumerate(years) if i != 4}
+    got = AuthorLinks(books, {"out": (0, 5)}, block_authors=3).sums("out")(spark.createDataFrame([*shares.items()], "author string, share double"))
+    due = {
+        b: sum(share for a, share in shares.items() if a != b and any(0 <= y2 - y1 <= 5 for y1 in years[a] for y2 in years[b]))
+        for b in years
+    }
+    assert {r.author: r.inc for r in got.collect()} == due and sum(due.values()) > 0
