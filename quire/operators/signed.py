@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import year_in_range
 from quire.operators.catalogue import YEAR_HI, YEAR_LO
 from quire.operators.influence import check_window
-from quire.operators.weights import clean_tokens_cte, clean_words, top_per_group, weights_of
+from quire.operators.weights import clean_tokens, clean_tokens_cte, clean_words, top_per_group, weights_of_words
 from quire.session import stored
 from quire.sources.landing import CORPUS_CTE
 
@@ -31,7 +31,9 @@ def textual_influence(signed_books: DataFrame, years: int = 5, k: int = 5, cell_
     years = check_window(years)
     usable = F.col("author").isNotNull() & year_in_range("release_year", YEAR_LO, YEAR_HI) & (F.col("text") != "")
     books = stored(signed_books.where(usable).select(F.col("book_id").cast("string").alias("file_name"), "author", "release_year", "text"))
-    _, _, weights, norms = weights_of(books)
+    # Rows of one id count as one book.
+    tokens = clean_tokens(books).groupBy("file_name").agg(F.flatten(F.collect_list("words")).alias("words"))
+    _, _, weights, norms = weights_of_words(tokens)
     # Words found in every book weigh nothing and can't make a pair count.
     rows = stored(
         weights.where("tfidf > 0").join(norms, "file_name").join(books.drop("text"), "file_name")

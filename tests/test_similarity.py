@@ -158,3 +158,11 @@ def test_only_possible_copies_are_read_in_full(spark):
 @pytest.mark.parametrize("query", [ps.pairwise_cosine, ps.nearest_neighbours_all, ps.similar_books_for_requests])
 def test_no_row_is_shuffled_for_a_word_of_two_books(spark, sf001, query):
     assert "word#" not in query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_are_counted_within_each_book(spark):
+    tokens = spark.createDataFrame([("a", ["sea", "se", "sea", "s", "sea"]), ("b", ["sea"]), ("c", [])], "file_name string, words array<string>")
+    counts = ow.term_frequency(tokens)
+    assert {tuple(row) for row in counts.collect()} == {("a", "sea", 3), ("a", "se", 1), ("a", "s", 1), ("b", "sea", 1)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
