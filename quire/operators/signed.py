@@ -5,19 +5,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import year_in_range
 from quire.operators.catalogue import YEAR_HI, YEAR_LO
 from quire.operators.influence import check_window
+from quire.operators.similarity import CELL_BOOKS, blocks_of, cells, compared, packed, sides, unpacked, vectors
 from quire.operators.weights import clean_tokens, clean_tokens_cte, clean_words, top_per_group, weights_of_words
 from quire.session import stored
 from quire.sources.landing import CORPUS_CTE
 
 
-# A common word's books are dealt to blocks of about this many.
-CELL_BOOKS = 1_000
+INFLUENCES = "author string, influenced_by string, source_book_id long, book_id long, similarity double"
+
+
+def _first_of(groups: list[np.ndarray], order: list[np.ndarray], k: int) -> np.ndarray:
+    """The places of the first ``k`` rows by ``order`` in each group."""
+    keys = groups + order
+    place = np.lexsort(keys[::-1])
+    new = np.ones(len(place), bool)
+    new[1:] = np.any([np.diff(group[place]) != 0 for group in groups], axis=0)
+    start = np.flatnonzero(new)
+    return place[np.arange(len(place)) - np.repeat(start, np.diff(np.append(start, len(place)))) < k]
+
+
+def _influences(years: int, k: int):
+    def influences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each author of a cell the first ``k`` authors by their best pair of books there.
+
+        An author among the first ``k`` of all is so in the cell of that pair, too.
+        """
+        books = unpacked(batches)
+        book, year = books["file_name"].cast(pa.int64()).to_numpy(), books["release_year"].to_numpy()
+        author = books["author"].combine_chunks()
+        code = pc.rank(author, sort_keys="ascending", tiebreaker="dense").to_numpy().astype(np.int64)
+        left, right = sides(books)
+        for later, sources in [(left, right), (right, left)] if books["low"][0] != books["high"][0] else [(left, right)]:
+            best = np.empty((0, 3))  # later book, source and cosine
+            for some, cosines, _ in compared(books, later, sources) if len(later) and len(sources) else []:
+                gap = year[some][:, None] - year[sources]
+                i, j = np.nonzero((gap >= 0) & (gap <= years) & (code[some][:, None] != code[sources]) & (np.nan_to_num(cosines) >= 5e-7))
+                best = np.concatenate([best, np.column_stack([some[i], sources[j], cosines[i, j]])])
+                i, j = best[:, 0].astype(int), best[:, 1].astype(int)
+                best = best[_first_of([code[i], code[j]], [-np.floor(best[:, 2] * 1e6 + 0.5), book[j], book[i]], 1)]
+            i, j = best[:, 0].astype(int), best[:, 1].astype(int)
+            best = best[_first_of([code[i]], [-np.floor(best[:, 2] * 1e6 + 0.5), code[j]], k)]
+            i, j = best[:, 0].astype(int), best[:, 1].astype(int)
+            columns = [author.take(pa.array(i)), author.take(pa.array(j)), pa.array(book[j]), pa.array(book[i]), pa.array(best[:, 2])]
+            yield pa.RecordBatch.from_arrays(columns, ["author", "influenced_by", "source_book_id", "book_id", "similarity"])
+
+    return influences
 
 
 def textual_influence(signed_books: DataFrame, years: int = 5, k: int = 5, cell_books: int = CELL_BOOKS) -> DataFrame:
@@ -26,7 +69,7 @@ def textual_influence(signed_books: DataFrame, years: int = 5, k: int = 5, cell_
     The best pair of books speaks for two authors: highest TF-IDF cosine to six places, then smallest ids.  Returns ``author,
     rank, influenced_by, similarity, source_book_id, book_id``.  Books without author, year or text take no part.
 
-    Books only meet if a word and the years bring them together, and a common word's books are dealt to several tasks.
+    Books are dealt to blocks, and each two blocks are compared in a task of their own, which passes on the best few only.
     """
     years = check_window(years)
     usable = F.col("author").isNotNull() & year_in_range("release_year", YEAR_LO, YEAR_HI) & (F.col("text") != "")
@@ -35,22 +78,10 @@ def textual_influence(signed_books: DataFrame, years: int = 5, k: int = 5, cell_
     tokens = clean_tokens(books).groupBy("file_name").agg(F.flatten(F.collect_list("words")).alias("words"))
     _, _, weights, norms = weights_of_words(tokens)
     # Words found in every book weigh nothing and can't make a pair count.
-    rows = stored(
-        weights.where("tfidf > 0").join(norms, "file_name").join(books.drop("text"), "file_name")
-        .select(F.col("file_name").cast("long").alias("id"), "author", "release_year", "word", (F.col("tfidf") / F.col("norm")).alias("x"), "doc_freq")
-    )
-    blocks = F.ceil(F.col("doc_freq") / cell_books).cast("int")
-    year = F.col("release_year")
-    sources = rows.select(
-        F.col("id").alias("source_book_id"), F.col("author").alias("influenced_by"), F.col("x").alias("x1"), "word",
-        F.explode(F.sequence(year, year + years)).alias("year"), blocks.alias("blocks"),
-    ).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    later = rows.select(
-        F.col("id").alias("book_id"), "author", F.col("x").alias("x2"), "word", year.alias("year"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block")
-    )
+    held = stored(vectors(weights.where("tfidf > 0"), norms).join(books.drop("text"), "file_name"))
+    blocks = blocks_of(held, cell_books)
     pairs = (
-        sources.join(later, ["word", "year", "block"]).where("author != influenced_by")
-        .groupBy("author", "influenced_by", "source_book_id", "book_id").agg(F.sum(F.col("x1") * F.col("x2")).alias("similarity"))
+        cells(packed(held, blocks), blocks).applyInArrow(_influences(years, k), INFLUENCES)
         .withColumn("rounded", F.round("similarity", 6)).where("rounded > 0")
     )
     first = F.min_by(F.struct("rounded", "similarity", "source_book_id", "book_id"), F.struct(-F.col("rounded"), "source_book_id", "book_id"))

@@ -29,6 +29,11 @@ def test_influence_needs_likeness_and_the_window(spark):
         signed.textual_influence(books, -1)
 
 
+def test_only_the_best_influences_leave_a_cell(spark, sf001):
+    plan = jobs.textual_influence_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Join" not in plan
+
+
 def test_held_out_authors_are_recognised(spark, data_root):
     books = spark.read.parquet(str(data_root / "sf0.1" / "signed_books.parquet")).where("author is not null and length(text) > 500")
     hidden = books.withColumn("author", F.when(F.col("book_id") % 5 != 0, F.col("author")))

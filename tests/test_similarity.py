@@ -172,5 +172,5 @@ def test_books_are_shipped_compressed(spark):
     words = [f"word{i}" for i in range(300)]
     rows = [(f"{book}.txt", words, [float(i % 7) for i in range(300)], 1.0) for book in range(200)]
     books = spark.createDataFrame(rows, "file_name string, words array<string>, weights array<double>, norm double")
-    packed = osim._packed(books, 2).collect()
+    packed = osim.packed(books, 2).collect()
     assert {row.block for row in packed} == {0, 1} and sum(len(row.books) for row in packed) < 2 * 200 * 300
