search_index_job: gather each word's places within its book's row

Symptom: search_index_job spills to disk when there are many books.
Evidence: On a hundred times the sample book files, grouping one row per word occurrence sorted all words of a task's books, twice, and spilled 4,563 MB to disk (31,012 MB in memory).
Fix: The places of a book are sorted and gathered within its own row, without an aggregate, so a task holds those of one book at a time.
Effect: at 1 GB of input CPU 892 -> 670 s, shuffle 1.61 -> 1.82 GB, spill 2.41 -> 0.00 GB, read 0.91 -> 0.90 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 4732 -> 3766 s, shuffle 9.75 -> 10.89 GB, spill 15.49 -> 0.00 GB, read 5.57 -> 5.58 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 866 -> 643 s, shuffle 1.61 -> 1.82 GB, spill 2.41 -> 0.00 GB, read 0.91 -> 0.90 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -24,10 +24,23 @@ INDEX_COLUMNS = ("word", "file_name", "positions")
 def position_index(tokens: DataFrame) -> DataFrame:
     """Each word's places in each book's list, counted from 0: ``word, file_name, positions``.
 
-    A book's words all lie in one task, so its places are gathered before the shuffle.
+    ``tokens`` has one row per book.  A book's places are sorted and gathered within its own row, so a task never holds
+    those of more than one book.
     """
-    places = tokens.select("file_name", F.posexplode("words").alias("position", "word"))
-    return places.groupBy("word", "file_name").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    places = F.transform("words", lambda word, i: F.struct(word.alias("word"), i.alias("position")))
+    books = tokens.select("file_name", F.sort_array(places).alias("places"))
+
+    def begin(place: Column, i: Column) -> Column:
+        same = place["word"].eqNullSafe(F.get("places", i - 1)["word"])
+        return F.when((i == 0) | ~same, i)
+
+    def entry(start: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("starts", i + 1), F.size("places"))
+        return F.struct(F.get("places", start)["word"].alias("word"), F.slice("places", start + 1, end - start)["position"].alias("positions"))
+
+    starts = F.filter(F.transform("places", begin), lambda i: i.isNotNull())
+    entries = books.withColumn("starts", starts).select("file_name", F.explode(F.transform("starts", entry)).alias("entry"))
+    return entries.select("entry.word", "file_name", "entry.positions")
 
 
 def write_index(index: DataFrame, path: str) -> None:

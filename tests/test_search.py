@@ -39,6 +39,17 @@ def test_phrases_are_found_where_a_scan_finds_them(spark, corpus, tmp_path, phra
     assert sorted(map(tuple, search.find_phrase(index, phrase).collect())) == sorted(expected)
 
 
+def test_places_are_gathered_within_each_books_row(spark):
+    books = [("a", ["sea", "old", "sea", None, "sea", None]), ("b", []), ("c", None), (None, ["old"]), ("d", ["x"])]
+    tokens = spark.createDataFrame(books, "file_name string, words array<string>")
+    index = search.position_index(tokens)
+    expected = {("sea", "a"): [0, 2, 4], ("old", "a"): [1], (None, "a"): [3, 5], ("old", None): [0], ("x", "d"): [0]}
+    rows = index.collect()
+    assert len(rows) == len(expected) and {(r.word, r.file_name): r.positions for r in rows} == expected
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("Aggregate", "Exchange", "Sort ") if step in plan]
+
+
 def test_job_writes_the_index_and_the_finds(spark, sf0001, tmp_path):
     word = clean_tokens(spark.createDataFrame([("a", "x")], "file_name string, text string"))
     assert word.count() == 1
