op13_hard_negatives: compare an anchor once for all its positives

Symptom: The search for negatives takes far more CPU time than its inputs need, and the cost grows quickly with the number of vectors.
Evidence: Each anchor was sent out and scored again for every one of its positives, and each small group of vectors passed its own best finds on to Spark. With 205,128 vectors that one stage took 260 of 454 task seconds and spilled 157 MB.
Fix: An anchor goes out once with the score windows of all its positives. A window narrows as finds come in, and a task passes on only the best of each window.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 154 -> 160 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 169 -> 105 MB; at 6 GB of input CPU 2435 -> 545 s, shuffle 1.36 -> 1.13 GB, spill 1.63 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 172 -> 17 s, peak JVM execution memory of a task 2336 -> 275 MB; with hot keys, at 0.6 GB of input CPU 145 -> 131 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 136 -> 105 MB.

@@ -24,13 +24,13 @@ from quire.session import materialize
 _BLOCK = 16_384
 _QUERIES = 65_536
 _LEAF = 1_024
-_CELLS = 2_000_000
+_CELLS = 1_000_000
 _ROUNDING = 1e-6
 
 
-def _stacked(vectors: pd.Series, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, short ones filled up with zeros."""
-    out = np.zeros((len(vectors), width))
+def _stacked(vectors: pd.Series, width: int, fill: float = 0) -> np.ndarray:
+    """The vectors as rows of doubles, short ones filled up."""
+    out = np.full((len(vectors), width), fill, float)
     for row, vector in zip(out, vectors):
         row[: len(vector)] = vector
     return out
@@ -99,27 +99,48 @@ def local_leaves(
         waiting += [(children[j], asked[possible[:, at]]) for at, j in enumerate(used)]
 
 
-def best_in_window(
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each row's place within its group, from 0; ``groups`` ascend."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def best_in_windows(
     ids: np.ndarray, labels: np.ndarray, points: np.ndarray, query_ids: np.ndarray, query_labels: np.ndarray,
     queries: np.ndarray, low: np.ndarray, high: np.ndarray, same_label: bool, k: int, reach: float,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of (query row, id, score): each leaf's ``k`` best of the right label and score; ``points`` ascend by id."""
-    inner, outer = _rings(queries, low, high, reach)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Query rows, windows, ids and scores of the ``k`` best points of the right label for each query and window of scores.
+
+    ``low`` and ``high`` have a column per window; ``points`` ascend by id.  A query is scored once for all its windows.
+    After a leaf with ``k`` finds a window begins at the last one's score, so later leaves add little.
+    """
+    low, highest = low.copy(), high.max(axis=1)
+    inner, outer = _rings(queries, low.min(axis=1), highest, reach)
     lifted, flat = _lifted(points, reach), np.column_stack([queries, np.zeros(len(queries))])
+    finds = [(np.zeros(0, np.int64),) * 4]
     for rows, asked in local_leaves(lifted, flat, inner, outer):
         rows = np.sort(rows)
         step = max(1, _CELLS // len(rows))
         for part in (asked[i : i + step] for i in range(0, len(asked), step)):
             scores = np.rint(queries[part] @ points[rows].T)
             fits = (labels[rows] == query_labels[part, None]) == same_label
-            fits &= (ids[rows] != query_ids[part, None]) & (scores >= low[part, None]) & (scores <= high[part, None])
-            # Equal scores go to the smaller id, so a score's place among equals is part of its order.
-            order = np.where(fits, scores * len(rows) - np.arange(len(rows)), -np.inf)
-            take = np.argpartition(order, -min(k, len(rows)), axis=1)[:, -min(k, len(rows)) :]
-            found = np.take_along_axis(fits, take, axis=1)
-            query, at = np.nonzero(found)
-            column = take[query, at]
-            yield part[query], ids[rows[column]], scores[query, column]
+            fits &= (ids[rows] != query_ids[part, None]) & (scores >= low[part].min(axis=1)[:, None]) & (scores <= highest[part, None])
+            query, at = np.nonzero(fits)
+            score = scores[query, at]
+            # Equal scores stay in the order of their ids.
+            order = np.lexsort((-score, query))
+            query, at, score = query[order], at[order], score[order]
+            for window in range(low.shape[1]):
+                inside = np.flatnonzero((score >= low[part, window][query]) & (score <= high[part, window][query]))
+                place = _places(query[inside])
+                last = inside[place == k - 1]
+                low[part[query[last]], window] = score[last]
+                inside = inside[place < k]
+                finds.append((part[query[inside]], np.full(len(inside), window), ids[rows[at[inside]]], score[inside]))
+    query, window, found, score = map(np.concatenate, zip(*finds))
+    group = query * low.shape[1] + window
+    order = np.lexsort((found, -score, group))
+    order = order[_places(group[order]) < k]
+    return query[order], window[order], found[order], score[order]
 
 
 class VectorTree:
@@ -162,10 +183,11 @@ class VectorTree:
         self.rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.get(self._blocks, "tree")).cast("int"))
 
     def search(self, queries: DataFrame, k: int, same_label: bool, nearest_only: bool = False) -> DataFrame:
-        """The ``k`` best rows for each query: its columns except ``vector``, with ``rank``, ``found`` and ``score``.
+        """The ``k`` best rows for each query and window: the query's columns except ``vector``, with ``window``, ``rank``, ``found`` and ``score``.
 
-        ``queries`` has ``id``, ``label``, ``vector``, ``low`` and ``high``; what is found scores from ``low`` to ``high``, is
-        another row, and has the query's label or, without ``same_label``, a different one.  Ties go to the smaller id.
+        ``queries`` has ``id``, ``label``, ``vector``, and the arrays ``low`` and ``high`` with an entry per window, counted from 0.
+        What is found scores from the window's ``low`` to its ``high``, is another row, and has the query's label or,
+        without ``same_label``, a different one.  Ties go to the smaller id.
         ``nearest_only`` looks in one subtree alone, for a first bound.
         """
         node, reach, width = self.node, self.reach, self.width
@@ -179,19 +201,20 @@ class VectorTree:
             return pd.Series([np.flatnonzero(row).astype(np.int32).tolist() for row in possible])
 
         def compare(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-            out = []
-            if len(stored) and len(asked):
-                stored = stored.sort_values("id")
-                for query, ids, scores in best_in_window(
-                    stored.id.to_numpy(), stored.label.to_numpy(), _stacked(stored.vector, width), asked.id.to_numpy(),
-                    asked.label.to_numpy(), _stacked(asked.vector, width), asked.low.to_numpy(), asked.high.to_numpy(), same_label, k, reach,
-                ):
-                    out.append(pd.DataFrame({"query": asked["query"].to_numpy()[query], "found": ids, "score": scores.astype(np.int64)}))
-            return pd.concat(out) if out else pd.DataFrame({"query": [], "found": [], "score": []}, dtype=np.int64)
+            if not len(stored) or not len(asked):
+                return pd.DataFrame({"query": [], "window": [], "found": [], "score": []}, dtype=np.int64)
+            stored = stored.sort_values("id")
+            windows = int(asked.low.map(len).max())
+            low, high = _stacked(asked.low, windows, np.inf), _stacked(asked.high, windows, -np.inf)
+            query, window, ids, scores = best_in_windows(
+                stored.id.to_numpy(), stored.label.to_numpy(), _stacked(stored.vector, width), asked.id.to_numpy(),
+                asked.label.to_numpy(), _stacked(asked.vector, width), low, high, same_label, k, reach,
+            )
+            return pd.DataFrame({"query": asked["query"].to_numpy()[query], "window": window, "found": ids, "score": scores.astype(np.int64)})
 
         queries = materialize(queries.withColumn("query", F.monotonically_increasing_id()))
-        lines = max(1, -(-queries.count() // _QUERIES))
-        tree = F.explode(F.pandas_udf(routes, "array<int>")("vector", "low", "high"))
+        lines = max(1, -(-(queries.agg(F.sum(F.size("low"))).first()[0] or 0) // _QUERIES))
+        tree = F.explode(F.pandas_udf(routes, "array<int>")("vector", F.array_min("low"), F.array_max("high")))
         last = F.get(self._blocks, "tree") - 1
         asked = (
             queries.withColumn("tree", tree).withColumn("block", F.explode(F.sequence(F.lit(0), last)))
@@ -199,8 +222,8 @@ class VectorTree:
         )
         stored = self.rows.withColumn("line", F.explode(F.sequence(F.lit(0), F.lit(lines - 1))))
         keys = ["tree", "block", "line"]
-        near = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query long, found long, score long")
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))
+        near = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query long, window int, found long, score long")
+        rank = F.row_number().over(Window.partitionBy("query", "window").orderBy(F.desc("score"), "found"))
         best = near.withColumn("rank", rank).where(F.col("rank") <= k)
         return queries.drop("vector").join(best, "query").drop("query")
 
@@ -222,19 +245,25 @@ def hard_negatives(
     usable = F.col(key).isNotNull() & F.col(label).isNotNull() & F.col(vector).isNotNull()
     rows = vectors.where(usable)
     tree = VectorTree(rows.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")))
-    everything = F.lit(float("inf"))
+    no_low, no_high = F.array(F.lit(float("-inf"))), F.array(F.lit(float("inf")))
     asked = materialize(rows.where(anchors).select(
         F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")
-    ).dropDuplicates(["id"]).withColumns({"low": -everything, "high": everything}))
+    ).dropDuplicates(["id"]))
     # What the anchor's own subtree holds shows how far the other subtrees have to be searched.
-    first = tree.search(asked, positives, same_label=True, nearest_only=True).where(F.col("rank") == positives)
-    bounded = asked.drop("low").join(first.select("id", F.col("score").cast("double").alias("low")), "id", "left").fillna(float("-inf"), ["low"])
-    liked = tree.search(bounded, positives, same_label=True).select("id", F.col("found").alias("positive_id"), F.col("score").alias("positive_score"))
+    first = tree.search(asked.withColumns({"low": no_low, "high": no_high}), positives, same_label=True, nearest_only=True)
+    bounds = first.where(F.col("rank") == positives).select("id", F.array(F.col("score").cast("double")).alias("low"))
+    bounded = asked.join(bounds, "id", "left").withColumns({"low": F.coalesce("low", no_low), "high": no_high})
     score = F.col("positive_score")
-    windows = asked.drop("low", "high").join(liked, "id").withColumns({
+    liked = tree.search(bounded, positives, same_label=True).select(
+        "id", F.col("found").alias("positive_id"), F.col("score").alias("positive_score")
+    ).withColumns({
         "low": F.ceil(score * low_percent / 100).cast("double"), "high": F.floor(score * high_percent / 100).cast("double"),
     }).where("low <= high")
-    return tree.search(windows, negatives, same_label=False).select(
-        F.col("id").alias("anchor_id"), "positive_id", "rank", F.col("found").alias("negative_id"), "positive_score",
-        F.col("score").alias("negative_score"),
+    # An anchor is compared once for all its positives.
+    windows = liked.groupBy("id").agg(F.collect_list(F.struct("positive_id", "positive_score", "low", "high")).alias("windows"))
+    searched = asked.join(windows, "id").withColumns({"low": F.col("windows.low"), "high": F.col("windows.high")})
+    positive = F.get("windows", "window")
+    return tree.search(searched, negatives, same_label=False).select(
+        F.col("id").alias("anchor_id"), positive["positive_id"].alias("positive_id"), "rank", F.col("found").alias("negative_id"),
+        positive["positive_score"].alias("positive_score"), F.col("score").alias("negative_score"),
     )

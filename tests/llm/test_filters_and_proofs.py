@@ -141,6 +141,34 @@ def test_hard_negatives_match_all_scores(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_negatives(rows, anchors)
 
 
+def test_repeated_rows_count_one_by_one(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, int(draw.integers(2)), draw.integers(-20, 60, 4).tolist()) for i in range(120)]
+    rows += rows[20:60]
+    table = spark.createDataFrame(rows, "vec_id long, label int, vector array<long>")
+    got = hard_negatives.hard_negatives(table, F.col("vec_id") < 15)
+    assert sorted(map(tuple, got.collect())) == brute_negatives(rows, set(range(15)))
+
+
+@pytest.mark.parametrize("same_label", [True, False])
+def test_each_window_of_a_query_gets_only_its_best(same_label):
+    draw = np.random.default_rng(4)
+    points, labels = draw.integers(-30, 30, (5000, 3)).astype(float), draw.integers(0, 3, 5000)
+    asked = np.arange(0, 5000, 250)
+    # The last window is empty, and the one before it holds every score.
+    low = np.column_stack([draw.integers(-500, 500, (20, 3)), np.full(20, -np.inf), np.full(20, 5)])
+    high = np.column_stack([low[:, :3] + 400, np.full(20, np.inf), np.full(20, 4)])
+    ids, reach = np.arange(5000), (points**2).sum(axis=1).max()
+    got = hard_negatives.best_in_windows(ids, labels, points, asked, labels[asked], points[asked], low, high, same_label, 3, reach)
+    expected = []
+    for query, row in enumerate(asked):
+        scores = points @ points[row]
+        for window in range(5):
+            fits = ((labels == labels[row]) == same_label) & (ids != row) & (scores >= low[query, window]) & (scores <= high[query, window])
+            expected += [(query, window, i, scores[i]) for i in sorted(ids[fits], key=lambda i: (-scores[i], i))[:3]]
+    assert list(zip(*got)) == expected
+
+
 def test_leaves_outside_the_ring_are_not_visited():
     draw = np.random.default_rng(2)
     points = np.vstack([draw.normal(centre, 1, (500, 4)) for centre in range(0, 400, 20)])
