op13_hard_negatives: read the vectors once and drop joins back to the queries

Symptom: On small and middling inputs much of the CPU time of the search for negatives goes into repeated scans and joins, not into comparing vectors.
Evidence: The input was scanned and its vectors worked out twice, once for the tree and once for the anchors, and each of three searches numbered its anchors and joined them back to the finds.
Fix: The anchors are marked while the vectors are read for the tree, and finds carry the anchor's own id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 154 -> 160 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 169 -> 105 MB; at 6 GB of input CPU 2435 -> 545 s, shuffle 1.36 -> 1.13 GB, spill 1.63 -> 0.00 GB, read 0.51 -> 0.26 GB, longest task 172 -> 17 s, peak JVM execution memory of a task 2336 -> 275 MB; with hot keys, at 0.6 GB of input CPU 145 -> 131 s, shuffle 0.09 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.02 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 136 -> 105 MB.

@@ -147,8 +147,10 @@ class VectorTree:
     """The top node over all rows, and the rows by subtree; large subtrees are dealt to several blocks."""
 
     def __init__(self, rows: DataFrame, splits: int = 64):
-        """``rows`` has ``id``, ``label`` and ``vector`` (whole numbers), none null; ``splits`` of them are collected."""
-        rows = materialize(rows)
+        """``rows`` has ``id``, ``label`` and ``vector`` (whole numbers), none null; ``splits`` of them are collected.
+
+        They are read more than once, so pass written ones.
+        """
         square = F.aggregate("vector", F.lit(0).cast("double"), lambda total, x: total + x * x)
         top = rows.agg(F.max(square).alias("reach"), F.max(F.size("vector")).alias("width")).first()
         self.reach, self.width = float(top["reach"] or 0), int(top["width"] or 0)
@@ -170,7 +172,7 @@ class VectorTree:
                 })
 
         rows = materialize(rows.withColumn("tree", F.pandas_udf(own, "int")("vector")))
-        found = rows.mapInPandas(ranges, "tree int, split int, low double, high double, n long").groupBy("tree", "split").agg(
+        found = rows.select("tree", "vector").mapInPandas(ranges, "tree int, split int, low double, high double, n long").groupBy("tree", "split").agg(
             F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")
         ).toPandas()
         # A split point whose own vectors all went elsewhere keeps an empty range, which nothing reaches.
@@ -183,9 +185,10 @@ class VectorTree:
         self.rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.get(self._blocks, "tree")).cast("int"))
 
     def search(self, queries: DataFrame, k: int, same_label: bool, nearest_only: bool = False) -> DataFrame:
-        """The ``k`` best rows for each query and window: the query's columns except ``vector``, with ``window``, ``rank``, ``found`` and ``score``.
+        """The ``k`` best rows for each query and window: ``id``, ``window``, ``found``, ``score`` and ``rank``.
 
-        ``queries`` has ``id``, ``label``, ``vector``, and the arrays ``low`` and ``high`` with an entry per window, counted from 0.
+        ``queries`` has ``id`` (each once), ``label``, ``vector``, and the arrays ``low`` and ``high`` with an entry per window,
+        counted from 0.  It is read more than once, so pass a written one.
         What is found scores from the window's ``low`` to its ``high``, is another row, and has the query's label or,
         without ``same_label``, a different one.  Ties go to the smaller id.
         ``nearest_only`` looks in one subtree alone, for a first bound.
@@ -202,7 +205,7 @@ class VectorTree:
 
         def compare(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
             if not len(stored) or not len(asked):
-                return pd.DataFrame({"query": [], "window": [], "found": [], "score": []}, dtype=np.int64)
+                return pd.DataFrame({"id": [], "window": [], "found": [], "score": []}, dtype=np.int64)
             stored = stored.sort_values("id")
             windows = int(asked.low.map(len).max())
             low, high = _stacked(asked.low, windows, np.inf), _stacked(asked.high, windows, -np.inf)
@@ -210,22 +213,20 @@ class VectorTree:
                 stored.id.to_numpy(), stored.label.to_numpy(), _stacked(stored.vector, width), asked.id.to_numpy(),
                 asked.label.to_numpy(), _stacked(asked.vector, width), low, high, same_label, k, reach,
             )
-            return pd.DataFrame({"query": asked["query"].to_numpy()[query], "window": window, "found": ids, "score": scores.astype(np.int64)})
+            return pd.DataFrame({"id": asked.id.to_numpy()[query], "window": window, "found": ids, "score": scores.astype(np.int64)})
 
-        queries = materialize(queries.withColumn("query", F.monotonically_increasing_id()))
         lines = max(1, -(-(queries.agg(F.sum(F.size("low"))).first()[0] or 0) // _QUERIES))
         tree = F.explode(F.pandas_udf(routes, "array<int>")("vector", F.array_min("low"), F.array_max("high")))
         last = F.get(self._blocks, "tree") - 1
         asked = (
             queries.withColumn("tree", tree).withColumn("block", F.explode(F.sequence(F.lit(0), last)))
-            .withColumn("line", F.pmod(F.xxhash64("query"), F.lit(lines)).cast("int"))
+            .withColumn("line", F.pmod(F.xxhash64("id"), F.lit(lines)).cast("int"))
         )
         stored = self.rows.withColumn("line", F.explode(F.sequence(F.lit(0), F.lit(lines - 1))))
         keys = ["tree", "block", "line"]
-        near = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "query long, window int, found long, score long")
-        rank = F.row_number().over(Window.partitionBy("query", "window").orderBy(F.desc("score"), "found"))
-        best = near.withColumn("rank", rank).where(F.col("rank") <= k)
-        return queries.drop("vector").join(best, "query").drop("query")
+        near = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(compare, "id long, window int, found long, score long")
+        rank = F.row_number().over(Window.partitionBy("id", "window").orderBy(F.desc("score"), "found"))
+        return near.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def hard_negatives(
@@ -243,16 +244,16 @@ def hard_negatives(
     key are the same row to an anchor of that key, and count one by one to others.
     """
     usable = F.col(key).isNotNull() & F.col(label).isNotNull() & F.col(vector).isNotNull()
-    rows = vectors.where(usable)
-    tree = VectorTree(rows.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")))
+    rows = materialize(vectors.where(usable).select(
+        F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"), anchors.alias("anchor")
+    ))
+    tree = VectorTree(rows.drop("anchor"))
     no_low, no_high = F.array(F.lit(float("-inf"))), F.array(F.lit(float("inf")))
-    asked = materialize(rows.where(anchors).select(
-        F.col(key).cast("long").alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector")
-    ).dropDuplicates(["id"]))
+    asked = materialize(rows.where("anchor").drop("anchor").dropDuplicates(["id"]))
     # What the anchor's own subtree holds shows how far the other subtrees have to be searched.
     first = tree.search(asked.withColumns({"low": no_low, "high": no_high}), positives, same_label=True, nearest_only=True)
     bounds = first.where(F.col("rank") == positives).select("id", F.array(F.col("score").cast("double")).alias("low"))
-    bounded = asked.join(bounds, "id", "left").withColumns({"low": F.coalesce("low", no_low), "high": no_high})
+    bounded = materialize(asked.join(bounds, "id", "left").withColumns({"low": F.coalesce("low", no_low), "high": no_high}))
     score = F.col("positive_score")
     liked = tree.search(bounded, positives, same_label=True).select(
         "id", F.col("found").alias("positive_id"), F.col("score").alias("positive_score")
@@ -261,9 +262,9 @@ def hard_negatives(
     }).where("low <= high")
     # An anchor is compared once for all its positives.
     windows = liked.groupBy("id").agg(F.collect_list(F.struct("positive_id", "positive_score", "low", "high")).alias("windows"))
-    searched = asked.join(windows, "id").withColumns({"low": F.col("windows.low"), "high": F.col("windows.high")})
+    searched = materialize(asked.join(windows, "id").withColumns({"low": F.col("windows.low"), "high": F.col("windows.high")}))
     positive = F.get("windows", "window")
-    return tree.search(searched, negatives, same_label=False).select(
+    return tree.search(searched.drop("windows"), negatives, same_label=False).join(searched.select("id", "windows"), "id").select(
         F.col("id").alias("anchor_id"), positive["positive_id"].alias("positive_id"), "rank", F.col("found").alias("negative_id"),
         positive["positive_score"].alias("positive_score"), F.col("score").alias("negative_score"),
     )

@@ -150,6 +150,20 @@ def test_repeated_rows_count_one_by_one(spark):
     assert sorted(map(tuple, got.collect())) == brute_negatives(rows, set(range(15)))
 
 
+def test_vectors_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    table = spark.range(60).select(F.col("id").alias("vec_id"), (F.col("id") % 2).alias("label"), F.array("id", F.lit(5)).alias("vector"))
+    source = table.mapInPandas(counted, table.schema)
+    assert hard_negatives.hard_negatives(source, F.col("vec_id") < 5).count() > 0
+    assert read.value == 60
+
+
 @pytest.mark.parametrize("same_label", [True, False])
 def test_each_window_of_a_query_gets_only_its_best(same_label):
     draw = np.random.default_rng(4)
